@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aqlake.operators import audit as A
 from aqlake.operators import exceedances as X
@@ -16,12 +17,17 @@ from aqlake.operators import history as H
 from aqlake.operators import marts as M
 from aqlake.operators import runs as R
 from aqlake.operators import silver as S
+from aqlake.plans import backfill as BF
+from aqlake.plans import incremental as INC
 from aqlake.plans import layers
 from aqlake.plans import outputs as P
+from aqlake.plans import publish as WAP
+from aqlake.sources import storage
 from aqlake.sources import bronze as B
 from aqlake.sources import ingest as I
 from aqlake.session import new_run_dir, pin_utc
 from aqlake.sources.tables import read_table
+from aqlake.streaming import jobs as SJ
 
 UTC = timezone.utc
 # End of the working window and the run time the audits measure against.
@@ -340,3 +346,96 @@ def discover_sensors(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_windows(spark: SparkSession, root: str) -> DataFrame:
     return I.backfill_windows(_t(spark, root, "station_listing"), YEAR_START, YEAR_END)
+
+
+# ---------------------------------------------------------------- plans
+def wap_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver, audit it, publish the daily mart only if the gate passes."""
+    out = new_run_dir(spark, "wap")
+    suite = A.suite_from_table(_t(spark, root, "check_suite"))
+    return WAP.wap_publish(spark, _t(spark, root, "readings"), _t(spark, root, "unit_factors"),
+                           suite, out, run_id="hourly-2026-01-01T00", as_of=RUN_AS_OF)
+
+
+def gold_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the daily mart as of the mid-December cutoff, then recompute only
+    the groups that later loads touched and publish the updated mart."""
+    out = new_run_dir(spark, "gold")
+    readings, factors = _t(spark, root, "readings"), _t(spark, root, "unit_factors")
+    baseline = M.daily_station_stats(S.silver_as_of_load(readings, factors, DECEMBER_CUTOFF))
+    WAP.publish(spark, {"daily_station_stats": baseline}, out, "before-cutoff",
+                DECEMBER_CUTOFF)
+    inc_path = f"{out}/gold/daily_increment"
+    storage.write_table(INC.gold_incremental(readings, factors, DECEMBER_CUTOFF), inc_path)
+    increment = spark.read.parquet(inc_path)
+    INC.apply_gold_increment(spark, out, increment, "after-cutoff", RUN_AS_OF)
+    return increment
+
+
+def archive_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill 2025 month by month into silver; return the final silver."""
+    out = new_run_dir(spark, "backfill")
+    BF.archive_backfill(spark, _t(spark, root, "readings"), _t(spark, root, "unit_factors"),
+                        out, year=2025)
+    return layers.read_silver(spark, out)
+
+
+def _bronze_silver(spark: SparkSession, root: str, out: str) -> None:
+    P.land_responses(spark, _t(spark, root, "responses"), out)
+    recs = S.records_as_readings(B.typed_records(B.records(P.read_bronze(spark, out))))
+    layers.write_silver(recs, _t(spark, root, "unit_factors"), f"{out}/live")
+
+
+def silver_from_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Land the responses in bronze, then rebuild silver from bronze alone."""
+    out = new_run_dir(spark, "live")
+    _bronze_silver(spark, root, out)
+    return layers.read_silver(spark, f"{out}/live")
+
+
+def merge_live_into_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Archive silver, upserted with the live-feed silver window by window."""
+    out = new_run_dir(spark, "merge")
+    layers.write_silver(_t(spark, root, "readings"), _t(spark, root, "unit_factors"), out)
+    silver_path = f"{out}/silver"
+    archive = spark.read.parquet(silver_path).withColumn("source", F.lit("archive"))
+    storage.write_table(archive.checkpoint(), f"{out}/silver_tagged", "observed_date")
+    _bronze_silver(spark, root, out)
+    live = (layers.read_silver(spark, f"{out}/live").withColumn("source", F.lit("live")))
+    scopes = B.winning_loads(_t(spark, root, "responses")).select(*B.WINDOW_KEY)
+    INC.merge_into_silver(spark, f"{out}/silver_tagged", live, scopes)
+    return spark.read.parquet(f"{out}/silver_tagged").select(*S.SILVER_COLUMNS, "source")
+
+
+# ---------------------------------------------------------------- streams
+def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table's file(s) in ``root`` read as a stream, one file per trigger."""
+    schema = _t(spark, root, name).schema
+    return SJ.file_stream(spark, root, schema, glob=f"{name}.parquet", max_files=1)
+
+
+def silver_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "silver-stream")
+    SJ.silver_stream(spark, _stream_of(spark, root, "readings"),
+                     _t(spark, root, "unit_factors"), out, f"{out}/_checkpoint")
+    return layers.read_silver(spark, out)
+
+
+def stream_hourly_aggregates(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "hourly-stream")
+    SJ.hourly_stream(spark, _stream_of(spark, root, "readings"),
+                     _t(spark, root, "unit_factors"), out, f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/gold/hourly_station_means").drop("observed_date")
+
+
+def stream_bronze_landing(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "bronze-stream")
+    SJ.bronze_stream(spark, _stream_of(spark, root, "responses"), out, f"{out}/_checkpoint")
+    return P.read_bronze(spark, out)
+
+
+def stream_alert_digest(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "alert-stream")
+    SJ.alert_stream(spark, _stream_of(spark, root, "task_runs"), out, f"{out}/_checkpoint")
+    return (spark.read.parquet(f"{out}/ops/alerts")
+            .select("dag_id", "bucket_start", "n_failures", "locations", "first_error"))

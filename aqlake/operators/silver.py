@@ -64,10 +64,17 @@ def normalize_units(readings: DataFrame, unit_factors: DataFrame) -> DataFrame:
                     "factor", "value_ugm3"))
 
 
-def rule_reason(max_ugm3: float = MAX_UGM3):
-    """First row rule broken, or null for a valid row (before deduplication)."""
-    return (F.when(F.col("sensor_id").isNull(), "missing_key")
-            .when(F.isnan("value"), "bad_cast")
+def rule_reason(max_ugm3: float = MAX_UGM3, cast_flag: bool = False):
+    """First row rule broken, or null for a valid row (before deduplication).
+
+    With ``cast_flag`` the rows carry ``cast_failed`` (records parsed from API
+    pages): a present value that is not a finite number is a ``bad_cast``.
+    """
+    bad_cast = F.isnan("value") | F.col("value").isin(float("inf"), float("-inf"))
+    if cast_flag:
+        bad_cast = F.coalesce(F.col("cast_failed"), F.lit(False)) | bad_cast
+    return (F.when(F.col("sensor_id").isNull() | F.col("observed_at").isNull(), "missing_key")
+            .when(bad_cast, "bad_cast")
             .when(F.col("value").isNull(), "null_value")
             .when(F.col("factor").isNull(), "unknown_unit")
             .when(F.col("value_ugm3") < 0, "negative")
@@ -81,7 +88,9 @@ def classify_readings(readings: DataFrame, unit_factors: DataFrame,
     One shuffle on the reading key: valid rows are ranked among themselves by
     the delivery order, so an invalid copy can never displace a valid one.
     """
-    df = with_factor(readings, unit_factors).withColumn("reason", rule_reason(max_ugm3))
+    cast_flag = "cast_failed" in readings.columns
+    df = (with_factor(readings, unit_factors)
+          .withColumn("reason", rule_reason(max_ugm3, cast_flag)))
     w = (Window.partitionBy(*READING_KEY, F.col("reason").isNull())
          .orderBy(*[F.col(c).desc() for c in DELIVERY_ORDER]))
     return df.withColumn(
@@ -101,6 +110,8 @@ def to_silver(df: DataFrame) -> DataFrame:
 
 
 def to_quarantine(df: DataFrame) -> DataFrame:
+    if "source_file" not in df.columns:
+        df = df.withColumn("source_file", F.lit(None).cast("string"))
     return df.select(*QUARANTINE_COLUMNS)
 
 
@@ -121,8 +132,9 @@ def clean_readings(readings: DataFrame, unit_factors: DataFrame,
     ``max_by`` on the delivery order combines map-side before the shuffle,
     so repeated deliveries of a hot sensor never pile up in one task.
     """
+    cast_flag = "cast_failed" in readings.columns
     valid = (with_factor(readings, unit_factors)
-             .where(rule_reason(max_ugm3).isNull()))
+             .where(rule_reason(max_ugm3, cast_flag).isNull()))
     order = F.struct(*DELIVERY_ORDER)
     winner = F.max_by(F.struct("location_id", "parameter_norm", "value_ugm3",
                                "reading_id", "page", "load_ts"), order)
@@ -242,3 +254,10 @@ def quality_metrics(readings: DataFrame, unit_factors: DataFrame) -> DataFrame:
                  F.count_if(F.col("reason").isNull()).alias("n_clean"), *counts)
             .withColumn("rejection_rate",
                         F.lit(1.0) - F.col("n_clean") / F.col("n_input")))
+
+
+def records_as_readings(recs: DataFrame) -> DataFrame:
+    """Typed API records (see ``aqlake.sources.bronze.typed_records``) shaped
+    like archive readings, so the same cleaning rules apply."""
+    return recs.select("reading_id", "location_id", "sensor_id", "parameter", "unit",
+                       "value", "cast_failed", "observed_at", "page", "load_ts")

@@ -69,3 +69,39 @@ def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 def with_date_partition(df: DataFrame, ts_col: str, name: str) -> DataFrame:
     return df.withColumn(name, F.to_date(ts_col))
+
+
+def replace_keys(spark: SparkSession, path: str, rows: DataFrame, key: list[str],
+                 touched: DataFrame, partition_by: str) -> None:
+    """Upsert: within the partitions that ``touched`` keys fall in, drop every
+    touched key and add ``rows`` (the new content of those keys).
+
+    ``touched`` carries the key columns and ``partition_by``. Only touched
+    partitions are read and rewritten; lineage is cut with a reliable
+    checkpoint before the overwrite so the write never reads its own output.
+    """
+    parts = touched.select(partition_by).distinct()
+    values = [r[partition_by] for r in parts.collect()]
+    if path_exists(spark, path):
+        current = read_partitions(spark, path, partition_by, values)
+        kept = current.join(touched.select(*key).distinct(), key, "left_anti")
+        merged = kept.unionByName(rows.select(*current.columns))
+    else:
+        merged = rows
+    merged = merged.checkpoint()
+    overwrite_partitions(merged, path, partition_by)
+    filled = {r[partition_by] for r in merged.select(partition_by).distinct().collect()}
+    clear_partitions(spark, merged, path, partition_by, [v for v in values if v not in filled])
+
+
+def read_partitions(spark: SparkSession, path: str, partition_by: str,
+                    values: list) -> DataFrame:
+    """Rows of the listed partitions only (a literal filter, so Spark prunes
+    the other partition folders instead of scanning the table)."""
+    return spark.read.parquet(path).where(F.col(partition_by).isin(values))
+
+
+def overwrite_partition_set(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Dynamic overwrite on several partition columns (e.g. date and batch id)."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
