@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable, Iterator
 from datetime import date, datetime
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ RESPONSE_SCHEMA = ("location_id bigint, window_start timestamp, window_end times
                    "request map<string,string>, body string")
 RETRYABLE = {429, 500, 502, 503, 504}
 
+# The fetch loop runs in Python workers; ship it by value with its helpers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def discover_sensors(station_listing: DataFrame, run_date: date) -> DataFrame:
     """The run's work list: one row per location and sensor listed on ``run_date``."""
