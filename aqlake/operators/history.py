@@ -113,6 +113,9 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date: date,
         raise ValueError(f"snapshot {snapshot_date} is older than {last_applied}")
     if snapshot.limit(1).count() == 0:
         raise ValueError(f"snapshot {snapshot_date} is empty")
+    # The history is read four times below; a reliable checkpoint keeps the
+    # plan flat when days are applied one after another.
+    history = history.checkpoint()
     d = F.lit(snapshot_date)
     closed = history.where(~F.col("is_current"))
     cur = history.where(F.col("is_current")).alias("c")
