@@ -128,19 +128,16 @@ def clean_readings(readings: DataFrame, unit_factors: DataFrame,
                    max_ugm3: float = MAX_UGM3) -> DataFrame:
     """The clean silver readings, one per (sensor_id, observed_at).
 
-    Same rows as :func:`split_readings`, but computed as a hash aggregate:
-    ``max_by`` on the delivery order combines map-side before the shuffle,
-    so repeated deliveries of a hot sensor never pile up in one task.
+    Same rows as :func:`split_readings` without keeping the losers: filtering
+    on ``row_number() == 1`` plans as a window group limit, which keeps only
+    the latest delivery per key on the map side before the shuffle, so
+    repeated deliveries never travel.
     """
     cast_flag = "cast_failed" in readings.columns
     valid = (with_factor(readings, unit_factors)
              .where(rule_reason(max_ugm3, cast_flag).isNull()))
-    order = F.struct(*DELIVERY_ORDER)
-    winner = F.max_by(F.struct("location_id", "parameter_norm", "value_ugm3",
-                               "reading_id", "page", "load_ts"), order)
-    best = (valid.groupBy(*READING_KEY).agg(winner.alias("w"))
-            .select(*READING_KEY, "w.*"))
-    return to_silver(best)
+    w = Window.partitionBy(*READING_KEY).orderBy(*[F.col(c).desc() for c in DELIVERY_ORDER])
+    return to_silver(valid.withColumn("_rn", F.row_number().over(w)).where("_rn = 1"))
 
 
 def quarantine_split(readings: DataFrame, unit_factors: DataFrame,
