@@ -439,3 +439,8 @@ def stream_alert_digest(spark: SparkSession, root: str) -> DataFrame:
     SJ.alert_stream(spark, _stream_of(spark, root, "task_runs"), out, f"{out}/_checkpoint")
     return (spark.read.parquet(f"{out}/ops/alerts")
             .select("dag_id", "bucket_start", "n_failures", "locations", "first_error"))
+
+
+def station_day_states(spark: SparkSession, root: str) -> DataFrame:
+    """Normalized station state per listing day, with its change hash."""
+    return H.daily_state(_t(spark, root, "station_listing"))

@@ -40,3 +40,31 @@ ORACLE_SQL.update({
     "detect_anomalies": _m.DETECT_ANOMALIES_SQL,
     "detect_gaps": _m.DETECT_GAPS_SQL,
 })
+
+from aqlake.operators import runs_sql as _r
+
+ORACLE_SQL.update({
+    "window_status": _r.WINDOW_STATUS_SQL,
+    "ingest_resume": _r.INGEST_RESUME_SQL,
+    "run_overruns": _r.RUN_OVERRUNS_SQL,
+    "alert_digest": _r.ALERT_DIGEST_SQL,
+    "retry_storms": _r.RETRY_STORMS_SQL,
+    "overlapping_runs": _r.OVERLAPPING_RUNS_SQL,
+    "discover_sensors": _r.DISCOVER_SENSORS_SQL,
+    "backfill_windows": _r.BACKFILL_WINDOWS_SQL,
+})
+
+from aqlake.operators import audit_sql as _a
+from aqlake.sources import bronze_sql as _b
+
+ORACLE_SQL.update({
+    "bronze_landing": _b.BRONZE_LANDING_SQL,
+    "bronze_land": _b.BRONZE_LAND_SQL,
+    "fetch_error_summary": _b.FETCH_ERROR_SUMMARY_SQL,
+    "flatten_payload": _b.FLATTEN_PAYLOAD_SQL,
+    "check_not_null": _a.CHECK_NOT_NULL_SQL,
+    "check_unique": _a.CHECK_UNIQUE_SQL,
+    "check_accepted_range": _a.CHECK_ACCEPTED_RANGE_SQL,
+    "check_freshness": _a.CHECK_FRESHNESS_SQL,
+    "check_custom": _a.CHECK_CUSTOM_SQL,
+})
