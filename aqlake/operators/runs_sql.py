@@ -13,8 +13,8 @@ att AS (
          count(*) FILTER (WHERE state = 'success' AND n_records > 0) AS n_loaded,
          count(*) FILTER (WHERE state = 'success' AND n_records = 0) AS n_empty,
          count(*) FILTER (WHERE state = 'running') AS n_running,
-         arg_max(state, (started_at, attempt_id)) AS last_state,
-         arg_max(error, (started_at, attempt_id)) AS last_error
+         arg_max_null(state, (started_at, attempt_id)) AS last_state,
+         arg_max_null(error, (started_at, attempt_id)) AS last_error
   FROM task_runs WHERE dag_id = 'aq_ingest_hourly' AND location_id IS NOT NULL
   GROUP BY ALL)"""
 
@@ -49,7 +49,7 @@ ALERT_DIGEST_SQL = """
 SELECT dag_id, date_trunc('hour', ended_at) AS bucket_start, count(*) AS n_failures,
        coalesce(list_sort(list(DISTINCT location_id) FILTER (WHERE location_id IS NOT NULL)),
                 []) AS locations,
-       arg_min(error, (ended_at, attempt_id)) AS first_error
+       arg_min_null(error, (ended_at, attempt_id)) AS first_error
 FROM task_runs WHERE state = 'failed' GROUP BY ALL"""
 
 RETRY_STORMS_SQL = """

@@ -26,6 +26,12 @@ MAX_UGM3 = 2000.0
 READING_KEY = ("sensor_id", "observed_at")
 DELIVERY_ORDER = ("load_ts", "page", "reading_id")
 
+
+def delivery_order() -> list:
+    """Latest delivery first; rows tied on the whole order are copies of one
+    record, and the greater converted value breaks such ties deterministically."""
+    return [F.col(c).desc() for c in DELIVERY_ORDER] + [F.col("value_ugm3").desc_nulls_last()]
+
 SILVER_COLUMNS = ["sensor_id", "location_id", "parameter", "observed_at",
                   "local_date", "local_hour", "value_ugm3", "reading_id",
                   "page", "load_ts"]
@@ -92,7 +98,7 @@ def classify_readings(readings: DataFrame, unit_factors: DataFrame,
     df = (with_factor(readings, unit_factors)
           .withColumn("reason", rule_reason(max_ugm3, cast_flag)))
     w = (Window.partitionBy(*READING_KEY, F.col("reason").isNull())
-         .orderBy(*[F.col(c).desc() for c in DELIVERY_ORDER]))
+         .orderBy(*delivery_order()))
     return df.withColumn(
         "reason",
         F.coalesce(F.col("reason"),
@@ -136,7 +142,7 @@ def clean_readings(readings: DataFrame, unit_factors: DataFrame,
     cast_flag = "cast_failed" in readings.columns
     valid = (with_factor(readings, unit_factors)
              .where(rule_reason(max_ugm3, cast_flag).isNull()))
-    w = Window.partitionBy(*READING_KEY).orderBy(*[F.col(c).desc() for c in DELIVERY_ORDER])
+    w = Window.partitionBy(*READING_KEY).orderBy(*delivery_order())
     return to_silver(valid.withColumn("_rn", F.row_number().over(w)).where("_rn = 1"))
 
 
@@ -149,8 +155,11 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
     """Latest delivery per (sensor, hour) of the raw rows, with the copy count.
 
     No unit or range rule applies; the winner's value is kept as delivered.
+    Copies tied on the delivery order prefer a finite value (then the greater)
+    over NaN, and NaN over null.
     """
-    order = F.struct(*DELIVERY_ORDER)
+    rank = (F.when(F.col("value").isNull(), 0).when(F.isnan("value"), 1).otherwise(2))
+    order = F.struct(*DELIVERY_ORDER, rank, F.when(rank == 2, F.col("value")).otherwise(0.0))
     return (readings.where(F.col("sensor_id").isNotNull())
             .groupBy(*READING_KEY)
             .agg(F.max_by(F.struct("reading_id", "page", "load_ts", "value"),

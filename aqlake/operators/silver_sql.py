@@ -30,7 +30,8 @@ ruled AS (
 classified AS (
   SELECT *, COALESCE(rule, CASE WHEN row_number() OVER (
               PARTITION BY sensor_id, observed_at, rule IS NULL
-              ORDER BY load_ts DESC, page DESC, reading_id DESC) > 1
+              ORDER BY load_ts DESC, page DESC, reading_id DESC,
+                       value_ugm3 DESC NULLS LAST) > 1
             THEN 'duplicate' END) AS reason
   FROM ruled
 ),
@@ -59,7 +60,9 @@ SELECT sensor_id, observed_at,
        arg_max(reading_id, (load_ts, page, reading_id)) AS reading_id,
        arg_max(page, (load_ts, page, reading_id)) AS page,
        max(load_ts) AS load_ts,
-       arg_max(value, (load_ts, page, reading_id)) AS value,
+       arg_max_null(value, (load_ts, page, reading_id,
+                       CASE WHEN value IS NULL THEN 0 WHEN isnan(value) THEN 1 ELSE 2 END,
+                       CASE WHEN NOT isnan(value) THEN value ELSE 0.0 END)) AS value,
        count(*) AS n_rows
 FROM readings WHERE sensor_id IS NOT NULL
 GROUP BY sensor_id, observed_at"""
