@@ -68,3 +68,15 @@ ORACLE_SQL.update({
     "check_freshness": _a.CHECK_FRESHNESS_SQL,
     "check_custom": _a.CHECK_CUSTOM_SQL,
 })
+
+from aqlake.operators import history_sql as _h
+
+ORACLE_SQL.update({
+    "station_history": _h.STATION_HISTORY_SQL,
+    "stations_as_of": _h.STATIONS_AS_OF_SQL,
+    "station_changes": _h.STATION_CHANGES_SQL,
+    "sensor_set_diff": _h.SENSOR_SET_DIFF_SQL,
+    "join_station_as_of": _h.JOIN_STATION_AS_OF_SQL,
+    "city_daily_means": _h.CITY_DAILY_MEANS_SQL,
+    "city_exceedance_ranking": _h.CITY_EXCEEDANCE_RANKING_SQL,
+})
