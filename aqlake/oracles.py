@@ -80,3 +80,22 @@ ORACLE_SQL.update({
     "city_daily_means": _h.CITY_DAILY_MEANS_SQL,
     "city_exceedance_ranking": _h.CITY_EXCEEDANCE_RANKING_SQL,
 })
+
+ORACLE_SQL.update({
+    "schema_drift": _b.SCHEMA_DRIFT_SQL,
+    "silver_from_bronze": _b.SILVER_FROM_BRONZE_SQL,
+})
+
+from aqlake.operators import marts_sql as _m2
+from aqlake.plans import plans_sql as _p
+
+ORACLE_SQL.update({
+    "window_reload_diff": _b.WINDOW_RELOAD_DIFF_SQL,
+    "gold_incremental": _p.GOLD_INCREMENTAL_SQL,
+    "merge_live_into_silver": _p.MERGE_LIVE_INTO_SILVER_SQL,
+    "archive_backfill": _p.ARCHIVE_BACKFILL_SQL,
+    "silver_stream": _p.SILVER_STREAM_SQL,
+    "stream_hourly_aggregates": _m2.HOURLY_STATION_MEANS_SQL,
+    "stream_bronze_landing": _b.BRONZE_LANDING_SQL,
+    "stream_alert_digest": _r.ALERT_DIGEST_SQL,
+})
