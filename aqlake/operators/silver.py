@@ -91,18 +91,25 @@ def classify_readings(readings: DataFrame, unit_factors: DataFrame,
                       max_ugm3: float = MAX_UGM3) -> DataFrame:
     """Every input row with its ``reason`` (null when kept).
 
-    One shuffle on the reading key: valid rows are ranked among themselves by
-    the delivery order, so an invalid copy can never displace a valid one.
+    Skew-proof: the winner of each reading key is found with a window group
+    limit, which keeps one candidate per key and map task before the shuffle,
+    so a hot group of copies never gathers in one task. Rows then learn
+    whether they won through a join on a per-row id, which is unique and so
+    spreads evenly. Valid rows compete only among themselves, so an invalid
+    copy can never displace a valid one; exact copies lose to one of them.
     """
     cast_flag = "cast_failed" in readings.columns
     df = (with_factor(readings, unit_factors)
-          .withColumn("reason", rule_reason(max_ugm3, cast_flag)))
-    w = (Window.partitionBy(*READING_KEY, F.col("reason").isNull())
-         .orderBy(*delivery_order()))
-    return df.withColumn(
-        "reason",
-        F.coalesce(F.col("reason"),
-                   F.when(F.row_number().over(w) > 1, F.lit("duplicate"))))
+          .withColumn("reason", rule_reason(max_ugm3, cast_flag))
+          .withColumn("_row", F.monotonically_increasing_id()))
+    w = Window.partitionBy(*READING_KEY).orderBy(*delivery_order(), F.col("_row").asc())
+    winners = (df.where(F.col("reason").isNull())
+               .withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+               .select("_row", F.lit(True).alias("_won")))
+    return (df.join(winners, "_row", "left")
+            .withColumn("reason", F.coalesce(
+                F.col("reason"), F.when(F.col("_won").isNull(), F.lit("duplicate"))))
+            .drop("_row", "_won"))
 
 
 def to_silver(df: DataFrame) -> DataFrame:
