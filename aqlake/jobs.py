@@ -444,3 +444,13 @@ def stream_alert_digest(spark: SparkSession, root: str) -> DataFrame:
 def station_day_states(spark: SparkSession, root: str) -> DataFrame:
     """Normalized station state per listing day, with its change hash."""
     return H.daily_state(_t(spark, root, "station_listing"))
+
+
+def quality_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Data-quality counts per station and day with station and overall totals."""
+    return S.quality_rollup(_t(spark, root, "readings"), _t(spark, root, "unit_factors"))
+
+
+def seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonality mart: per pollutant and season, the mean of station seasonal means."""
+    return M.seasonal_profile(_clean(spark, root))

@@ -220,3 +220,13 @@ def city_daily_means(daily: DataFrame, history: DataFrame) -> DataFrame:
             .groupBy("city", "parameter", "local_date")
             .agg(F.count(F.lit(1)).alias("n_stations"),
                  F.avg("mean_ugm3").alias("city_mean_ugm3")))
+
+
+def seasonal_profile(silver: DataFrame) -> DataFrame:
+    """Mean of station seasonal means per pollutant and season (years pooled)."""
+    station = (silver.groupBy("location_id", "parameter",
+                              season_of(F.month("local_date")).alias("season"))
+               .agg(F.avg("value_ugm3").alias("station_mean")))
+    return (station.groupBy("parameter", "season")
+            .agg(F.count(F.lit(1)).alias("n_stations"),
+                 F.avg("station_mean").alias("mean_ugm3")))

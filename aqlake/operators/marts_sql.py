@@ -203,3 +203,11 @@ runs AS (SELECT *, h - (row_number() OVER (PARTITION BY sensor_id, present ORDER
                        * INTERVAL 1 HOUR AS grp FROM grid)
 SELECT sensor_id, min(h) AS gap_start, max(h) + INTERVAL 1 HOUR AS gap_end, count(*) AS n_hours
 FROM runs WHERE NOT present GROUP BY sensor_id, grp"""
+
+SEASONAL_PROFILE_SQL = _W + """
+sm AS (SELECT location_id, parameter,
+              CASE WHEN month(local_date) IN (12, 1, 2) THEN 'winter'
+                   WHEN month(local_date) IN (3, 4, 5) THEN 'spring'
+                   WHEN month(local_date) IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END AS season,
+              avg(value_ugm3) AS m FROM clean GROUP BY ALL)
+SELECT parameter, season, count(*) AS n_stations, avg(m) AS mean_ugm3 FROM sm GROUP BY ALL"""

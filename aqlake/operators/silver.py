@@ -191,7 +191,7 @@ def normalize_time(readings: DataFrame) -> DataFrame:
     hh = F.regexp_extract("observed_local", r"[+-](\d{2}):?(\d{2})$", 1)
     mm = F.regexp_extract("observed_local", r"[+-](\d{2}):?(\d{2})$", 2)
     offset = (F.when(F.col("observed_local").endswith("Z"), F.lit(0))
-              .when(m != "", sign * (hh.cast("int") * 60 + mm.cast("int"))))
+              .when(m != "", sign * (hh.try_cast("int") * 60 + mm.try_cast("int"))))
     utc = F.col("observed_local").try_cast("timestamp")
     return texts.select(
         "observed_local", utc.alias("observed_utc"),
@@ -274,3 +274,16 @@ def records_as_readings(recs: DataFrame) -> DataFrame:
     like archive readings, so the same cleaning rules apply."""
     return recs.select("reading_id", "location_id", "sensor_id", "parameter", "unit",
                        "value", "cast_failed", "observed_at", "page", "load_ts")
+
+
+def quality_rollup(readings: DataFrame, unit_factors: DataFrame) -> DataFrame:
+    """Rows received, kept and rejected by reason per station and UTC day, with
+    per-station subtotals (``obs_date`` null) and a grand total (both null)."""
+    classified = classify_readings(readings, unit_factors)
+    counts = [F.count_if(F.col("reason") == r).alias(f"n_{r}") for r in REASONS]
+    return (classified.rollup("location_id", utc_date("observed_at").alias("obs_date"))
+            .agg(F.count(F.lit(1)).alias("n_input"),
+                 F.count_if(F.col("reason").isNull()).alias("n_clean"), *counts,
+                 F.grouping_id().alias("level"))
+            .withColumn("rejection_rate",
+                        F.lit(1.0) - F.col("n_clean") / F.col("n_input")))

@@ -132,3 +132,18 @@ SELECT location_id, CAST(timezone('UTC', observed_at) AS DATE) AS obs_date,
        count(*) FILTER (WHERE reason = 'duplicate') AS n_duplicate,
        1 - count(*) FILTER (WHERE reason IS NULL) / count(*) AS rejection_rate
 FROM classified GROUP BY ALL"""
+
+QUALITY_ROLLUP_SQL = f"""WITH {CLASSIFIED_CTE}
+SELECT location_id, CAST(timezone('UTC', observed_at) AS DATE) AS obs_date,
+       count(*) AS n_input, count(*) FILTER (WHERE reason IS NULL) AS n_clean,
+       count(*) FILTER (WHERE reason = 'missing_key') AS n_missing_key,
+       count(*) FILTER (WHERE reason = 'bad_cast') AS n_bad_cast,
+       count(*) FILTER (WHERE reason = 'null_value') AS n_null_value,
+       count(*) FILTER (WHERE reason = 'unknown_unit') AS n_unknown_unit,
+       count(*) FILTER (WHERE reason = 'negative') AS n_negative,
+       count(*) FILTER (WHERE reason = 'implausible') AS n_implausible,
+       count(*) FILTER (WHERE reason = 'duplicate') AS n_duplicate,
+       CAST(grouping(location_id, CAST(timezone('UTC', observed_at) AS DATE)) AS BIGINT) AS level,
+       1 - count(*) FILTER (WHERE reason IS NULL) / count(*) AS rejection_rate
+FROM classified
+GROUP BY ROLLUP (location_id, CAST(timezone('UTC', observed_at) AS DATE))"""

@@ -99,3 +99,6 @@ ORACLE_SQL.update({
     "stream_bronze_landing": _b.BRONZE_LANDING_SQL,
     "stream_alert_digest": _r.ALERT_DIGEST_SQL,
 })
+
+ORACLE_SQL["quality_rollup"] = _s.QUALITY_ROLLUP_SQL
+ORACLE_SQL["seasonal_profile"] = _m.SEASONAL_PROFILE_SQL
