@@ -11,7 +11,7 @@ from aqlake.functions.columns import local_date, norm_parameter
 from aqlake.operators import marts as M
 from aqlake.operators import silver as S
 from aqlake.plans import publish as P
-from aqlake.sources.storage import clear_partitions, overwrite_partitions, path_exists
+from aqlake.sources.storage import clear_partitions, overwrite_partitions, read_partitions
 
 DAILY_KEY = ["location_id", "parameter", "local_date"]
 
@@ -64,12 +64,12 @@ def merge_into_silver(spark: SparkSession, silver_path: str, batch: DataFrame,
     batch = batch.withColumn(part, F.to_date("observed_at"))
     scope_rows = scopes.select("location_id", F.col("window_start").alias("observed_at"),
                                F.to_date("window_start").alias(part))
-    dates = batch.select(part).unionByName(scope_rows.select(part)).distinct()
-    target = spark.read.parquet(silver_path).join(dates, part, "left_semi")
+    dates = [r[part] for r in
+             batch.select(part).unionByName(scope_rows.select(part)).distinct().collect()]
+    target = read_partitions(spark, silver_path, part, dates)
     keep = (target.join(batch.select(*S.READING_KEY), list(S.READING_KEY), "left_anti")
             .join(scope_rows.drop(part), ["location_id", "observed_at"], "left_anti"))
     merged = batch.select(*target.columns).unionByName(keep).checkpoint()
     overwrite_partitions(merged, silver_path, part)
-    emptied = [r[part] for r in dates.join(merged.select(part).distinct(), part, "left_anti")
-               .collect()]
-    clear_partitions(spark, merged, silver_path, part, emptied)
+    filled = {r[part] for r in merged.select(part).distinct().collect()}
+    clear_partitions(spark, merged, silver_path, part, [d for d in dates if d not in filled])
