@@ -47,10 +47,18 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
     return seconds_between(start, end) / F.lit(3600.0)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      materialize: bool = False) -> DataFrame:
     """Broadcast a lookup table only after checking it is small.
 
     Past the bound the plain frame is returned and Spark picks a shuffle join.
+    With ``materialize`` the table is first written to the reliable checkpoint
+    folder, so a derived table (for example the station history) is computed
+    once for both the size check and the join.
     """
+    if materialize:
+        from aqlake.session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint()
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

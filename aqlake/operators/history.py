@@ -184,7 +184,7 @@ def attach_version(facts: DataFrame, history: DataFrame, date_col: str,
     """
     h = bounded_broadcast(history.select(
         F.col("location_id").alias("_loc"), F.col("valid_from").alias("_from"),
-        F.coalesce("valid_to", F.lit(OPEN_END)).alias("_to"), *cols))
+        F.coalesce("valid_to", F.lit(OPEN_END)).alias("_to"), *cols), materialize=True)
     cond = ((F.col("location_id") == F.col("_loc")) & (F.col("_from") <= F.col(date_col))
             & (F.col(date_col) < F.col("_to")))
     return facts.join(h, cond, how).drop("_loc", "_to")
