@@ -97,6 +97,11 @@ def classify_readings(readings: DataFrame, unit_factors: DataFrame,
     whether they won through a join on a per-row id, which is unique and so
     spreads evenly. Valid rows compete only among themselves, so an invalid
     copy can never displace a valid one; exact copies lose to one of them.
+
+    The row id comes from ``monotonically_increasing_id`` over the input, which
+    is stable when the input is a file scan (plus filters and projections), as
+    are the tables this library reads. Write or checkpoint a shuffled input
+    before classifying it, so both uses of the id see the same rows.
     """
     cast_flag = "cast_failed" in readings.columns
     df = (with_factor(readings, unit_factors)
