@@ -454,3 +454,14 @@ def quality_rollup(spark: SparkSession, root: str) -> DataFrame:
 def seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
     """Seasonality mart: per pollutant and season, the mean of station seasonal means."""
     return M.seasonal_profile(_clean(spark, root))
+
+
+def stream_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Run silver, audit and the daily mart per micro-batch of arriving readings;
+    return the daily mart of the newest published run."""
+    out = new_run_dir(spark, "publish-stream")
+    suite = A.suite_from_table(_t(spark, root, "check_suite"))
+    SJ.publish_stream(spark, _stream_of(spark, root, "readings"),
+                      _t(spark, root, "unit_factors"), suite, out, f"{out}/_checkpoint",
+                      RUN_AS_OF)
+    return WAP.read_published(spark, out, "daily_station_stats")
