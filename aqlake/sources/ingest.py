@@ -31,23 +31,32 @@ def discover_sensors(station_listing: DataFrame, run_date: date) -> DataFrame:
                  F.max("station_status").alias("station_status")))
 
 
-def backfill_windows(station_listing: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """One window per location and calendar month in [start, end), clipped to
-    the location's listed span (first listing day to the day after the last)."""
+CHUNK_STEPS = {"month": "INTERVAL 1 MONTH", "day": "INTERVAL 1 DAY", "hour": "INTERVAL 1 HOUR"}
+
+
+def backfill_windows(station_listing: DataFrame, start: datetime, end: datetime,
+                     chunk: str = "month") -> DataFrame:
+    """One fetch window per location and calendar chunk (UTC month, day or
+    hour) overlapping [start, end), clipped to the location's listed span: from
+    its first listing day to the day after its last. Days inside the span on
+    which the location was not listed are still covered. Windows of a location
+    never overlap and together cover its span within [start, end) exactly."""
+    step = F.expr(CHUNK_STEPS[chunk])
+    lo, hi = F.lit(start), F.lit(end)
     span = (station_listing.groupBy("location_id")
             .agg(F.min("snapshot_date").cast("timestamp").alias("span_start"),
-                 F.date_add(F.max("snapshot_date"), 1).cast("timestamp").alias("span_end")))
-    months = F.explode(F.sequence(F.lit(start).cast("date"),
-                                  F.date_sub(F.lit(end).cast("date"), 1),
-                                  F.expr("INTERVAL 1 MONTH")))
-    per = span.select("location_id", "span_start", "span_end", months.alias("m"))
-    m0 = F.trunc("m", "month").cast("timestamp")
-    m1 = F.add_months(F.trunc("m", "month"), 1).cast("timestamp")
+                 F.date_add(F.max("snapshot_date"), 1).cast("timestamp").alias("span_end"))
+            .withColumn("a", F.greatest("span_start", lo))
+            .withColumn("b", F.least("span_end", hi))
+            .where(F.col("a") < F.col("b")))
+    first = F.date_trunc(chunk, "a")
+    last = F.date_trunc(chunk, F.col("b") - F.expr("INTERVAL 1 MICROSECOND"))
+    per = span.select("location_id", "a", "b",
+                      F.explode(F.sequence(first, last, step)).alias("c"))
     return (per.select("location_id",
-                       F.greatest(m0, F.col("span_start")).alias("window_start"),
-                       F.least(m1, F.col("span_end")).alias("window_end"))
-            .where(F.col("window_start") < F.col("window_end"))
-            .dropDuplicates(["location_id", "window_start"]))
+                       F.greatest("c", "a").alias("window_start"),
+                       F.least(F.col("c") + step, F.col("b")).alias("window_end"))
+            .where(F.col("window_start") < F.col("window_end")))
 
 
 def hourly_work(locations: DataFrame, day: date) -> DataFrame:

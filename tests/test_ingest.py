@@ -43,3 +43,26 @@ def test_paging_retries_and_error_rows(spark):
     assert sorted(by_loc[2]) == [(1, 1, 429), (1, 2, 200)]
     assert sorted(by_loc[3]) == [(1, 1, 500), (1, 2, 500), (1, 3, 500)]
     assert all(r["request"]["limit"] == str(LIMIT) for r in out)
+
+
+def test_backfill_windows_cover_span_exactly(spark):
+    from datetime import date
+
+    from aqlake.sources.ingest import backfill_windows
+    from tests.builders import LISTING_SCHEMA
+    rows = [(loc, d, utc(d.year, d.month, d.day, 3), "made-up", "c", "r", 50.0, 19.0,
+             "active", 1, "pm10", "ug/m3")
+            for loc, d in [(1, date(2025, 1, 30)), (1, date(2025, 3, 2)), (2, date(2025, 6, 5))]]
+    listing = spark.createDataFrame(rows, LISTING_SCHEMA)
+    for chunk in ("month", "day"):
+        got = backfill_windows(listing, utc(2025, 1, 1), utc(2026, 1, 1), chunk).collect()
+        for loc, (a, b) in {1: (utc(2025, 1, 30), utc(2025, 3, 3)),
+                            2: (utc(2025, 6, 5), utc(2025, 6, 6))}.items():
+            spans = sorted((r["window_start"], r["window_end"]) for r in got
+                           if r["location_id"] == loc)
+            assert spans[0][0] == a.replace(tzinfo=None)
+            assert spans[-1][1] == b.replace(tzinfo=None)
+            assert all(x[1] == y[0] for x, y in zip(spans, spans[1:]))
+    months = [r for r in backfill_windows(listing, utc(2025, 1, 1), utc(2026, 1, 1)).collect()
+              if r["location_id"] == 1]
+    assert len(months) == 3
