@@ -3,7 +3,7 @@
 EXPECTED_CTE = """
 exp AS (
   SELECT DISTINCT location_id,
-         CAST(snapshot_date AS TIMESTAMPTZ) + h * INTERVAL 1 HOUR AS window_start
+         timezone('UTC', CAST(snapshot_date AS TIMESTAMP)) + h * INTERVAL 1 HOUR AS window_start
   FROM station_listing, range(0, 24) t(h)
   WHERE station_status = 'active'
     AND snapshot_date BETWEEN DATE '2025-12-02' AND DATE '2025-12-31'),
@@ -46,7 +46,7 @@ WHERE (epoch_us(coalesce(run_end, TIMESTAMPTZ '2026-01-01 06:00:00+00'))
        - epoch_us(run_start)) / 1e6 > 1800"""
 
 ALERT_DIGEST_SQL = """
-SELECT dag_id, date_trunc('hour', ended_at) AS bucket_start, count(*) AS n_failures,
+SELECT dag_id, timezone('UTC', date_trunc('hour', timezone('UTC', ended_at))) AS bucket_start, count(*) AS n_failures,
        coalesce(list_sort(list(DISTINCT location_id) FILTER (WHERE location_id IS NOT NULL)),
                 []) AS locations,
        arg_min_null(error, (ended_at, attempt_id)) AS first_error
@@ -78,10 +78,10 @@ FROM d JOIN last USING (location_id, listed_at) GROUP BY location_id, sensor_id"
 
 BACKFILL_WINDOWS_SQL = """
 WITH span AS (
-  SELECT location_id, CAST(min(snapshot_date) AS TIMESTAMPTZ) AS s,
-         CAST(max(snapshot_date) + 1 AS TIMESTAMPTZ) AS e
+  SELECT location_id, timezone('UTC', CAST(min(snapshot_date) AS TIMESTAMP)) AS s,
+         timezone('UTC', CAST(max(snapshot_date) + 1 AS TIMESTAMP)) AS e
   FROM station_listing GROUP BY location_id),
-months AS (SELECT CAST(m AS TIMESTAMPTZ) AS m0, CAST(m + INTERVAL 1 MONTH AS TIMESTAMPTZ) AS m1
+months AS (SELECT timezone('UTC', m) AS m0, timezone('UTC', m + INTERVAL 1 MONTH) AS m1
            FROM range(TIMESTAMP '2025-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH) t(m))
 SELECT location_id, greatest(m0, s) AS window_start, least(m1, e) AS window_end
 FROM span, months WHERE greatest(m0, s) < least(m1, e)"""

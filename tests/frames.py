@@ -38,7 +38,8 @@ def spark_rows(df, columns):
 
 def duck_rows(root, sql, columns):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A session zone with a half-hour offset: the SQL must not depend on it.
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     cur = con.execute(sql)
