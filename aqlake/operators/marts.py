@@ -57,6 +57,17 @@ def annual_station_stats(silver: DataFrame) -> DataFrame:
                  F.countDistinct("local_date").alias("n_days"), *_stats()))
 
 
+GRAINS = ("hour", "day", "month", "year")
+
+
+def aggregate_readings(silver: DataFrame, grain: str) -> DataFrame:
+    """The station mart at one grain: hour (UTC), or local day, month or year."""
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {GRAINS}")
+    return {"hour": hourly_station_means, "day": daily_station_stats,
+            "month": monthly_station_stats, "year": annual_station_stats}[grain](silver)
+
+
 def season_of(month_col) -> F.Column:
     expr = None
     for m, s in SEASONS.items():
