@@ -60,17 +60,6 @@ def clear_partitions(spark: SparkSession, df_schema_source: DataFrame, path: str
             empty.write.mode("overwrite").parquet(part)
 
 
-def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The table at ``path``, or an empty frame with the schema of ``like``."""
-    if path_exists(spark, path):
-        return spark.read.schema(like.schema).parquet(path)
-    return like.limit(0)
-
-
-def with_date_partition(df: DataFrame, ts_col: str, name: str) -> DataFrame:
-    return df.withColumn(name, F.to_date(ts_col))
-
-
 def replace_keys(spark: SparkSession, path: str, rows: DataFrame, key: list[str],
                  touched: DataFrame, partition_by: str) -> None:
     """Upsert: within the partitions that ``touched`` keys fall in, drop every
