@@ -66,3 +66,19 @@ def test_overruns_include_open_runs(spark):
     got = {r["run_id"]: r for r in R.run_overruns(df, 30 * 60.0, AS_OF).collect()}
     assert set(got) == {"r4"}
     assert got["r4"]["is_open"] and got["r4"]["run_end"] is None
+
+
+def test_retry_storm_threshold_and_alignment(spark):
+    base = utc(2025, 12, 30, 11, 0)
+    rows = []
+    for i in range(12):   # 12 retries in 11:00-11:10, on 4 locations
+        rows.append((1000 + i, "aq_ingest_hourly", f"s{i}", i % 4, base, base, 2,
+                     base + timedelta(seconds=30 * i), base, "up_for_retry", None, None))
+    for i in range(9):    # 9 retries in 11:10-11:20: below the threshold
+        t = base + timedelta(minutes=10, seconds=30 * i)
+        rows.append((2000 + i, "aq_ingest_hourly", f"t{i}", i, base, base, 3, t, t,
+                     "failed", None, "made-up error"))
+    rows.append((3000, "aq_ingest_hourly", "u", 1, base, base, 1, base, base, "success", 1, None))
+    got = R.retry_storms(spark.createDataFrame(rows, SCHEMA), 10, 10).collect()
+    assert [(r["bucket_start"], r["n_retries"], r["n_locations"]) for r in got] == [
+        (base.replace(tzinfo=None), 12, 4)]
