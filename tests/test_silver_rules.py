@@ -1,5 +1,6 @@
 """Row rules, deduplication and local time on hand-built edge cases."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from aqlake.operators import silver as S
@@ -96,9 +97,16 @@ def test_silver_write_is_idempotent(spark):
     assert len(first) + q == df.count()
 
 
-def test_whole_table_laws(spark, small):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_whole_table_laws(spark, data_dir, folder):
     from aqlake.sources.tables import read_table
-    r, f = read_table(spark, small, "readings"), read_table(spark, small, "unit_factors")
+    root = f"{data_dir}/{folder}"
+    r, f = read_table(spark, root, "readings"), read_table(spark, root, "unit_factors")
     clean, quarantine = S.split_readings(r, f)
     assert clean.count() + quarantine.count() == r.count()
     assert clean.groupBy(*S.READING_KEY).count().where("count > 1").count() == 0
+
+    qm = S.quality_metrics(r, f).agg(F.sum("n_input"), F.sum("n_clean")).first()
+    assert qm[0] == r.count() and qm[1] == clean.count()
+    assert sorted(map(tuple, S.clean_readings(r, f).collect())) == sorted(
+        map(tuple, clean.collect()))
