@@ -117,14 +117,19 @@ def classify_readings(readings: DataFrame, unit_factors: DataFrame,
             .drop("_row", "_won"))
 
 
-def to_silver(df: DataFrame) -> DataFrame:
-    """Silver projection of kept rows (normalized pollutant, local time)."""
-    return df.select(
+def silver_projection() -> list:
+    """Silver columns as expressions over classified rows."""
+    return [
         "sensor_id", "location_id", F.col("parameter_norm").alias("parameter"),
         "observed_at", local_date("observed_at").alias("local_date"),
         local_hour("observed_at").alias("local_hour"),
         F.col("value_ugm3").cast("double").alias("value_ugm3"),
-        "reading_id", "page", "load_ts")
+        "reading_id", "page", "load_ts"]
+
+
+def to_silver(df: DataFrame) -> DataFrame:
+    """Silver projection of kept rows (normalized pollutant, local time)."""
+    return df.select(*silver_projection())
 
 
 def to_quarantine(df: DataFrame) -> DataFrame:
