@@ -25,7 +25,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Each split first counts its groups with map-side aggregation, so a group that
     holds much of the corpus costs one row per task; then the documents look up
-    their group in the table of groups that have several members.
+    their group in the table of groups that have several members. That join always shuffles,
+    and splits groups that are too large for one task.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     todo = docs.select(F.col(id_col).alias("id"), F.sha2(text.cast("binary"), 256).alias("sha"),
@@ -45,7 +46,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                & (F.col("left") == F.col("g_left")) & (F.col("chunk") == F.col("g_chunk")))
         is_open = F.col("n").isNotNull() & (F.col("left") > width)
         split = materialize(
-            keyed.join(groups, met, "left")
+            keyed.join(groups.hint("merge"), met, "left")
             .select("id", "sha", F.col("top").alias("prefix"), F.coalesce("n", F.lit(1)).alias("n"),
                     (F.col("left") - width).alias("left"),
                     F.when(is_open, F.substring(F.col("rest"), width + 1, 2**31 - 1 - width))

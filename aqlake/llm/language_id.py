@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aqlake.llm.tables import held_out
+from aqlake.llm.tables import held_out, materialize
 
 LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
@@ -179,7 +179,8 @@ def training_texts(docs: DataFrame, per_language: int = 300,
               .where(F.length("text").between(1, max_chars))
               .select("doc_id", "lang", F.xxhash64("doc_id", F.lit("sample")).alias("draw")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
-    chosen = usable.withColumn("rank", rank).where(F.col("rank") <= per_language)
+    chosen = materialize(usable.withColumn("rank", rank).where(F.col("rank") <= per_language),
+                         "language-sample")
     texts: dict[str, list[str]] = {}
     for row in (docs.select("doc_id", "text")
                 .join(chosen.select("doc_id", F.col("lang").alias("label")), "doc_id").collect()):
