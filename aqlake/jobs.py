@@ -362,13 +362,15 @@ def gold_incremental(spark: SparkSession, root: str) -> DataFrame:
     the groups that later loads touched and publish the updated mart."""
     out = new_run_dir(spark, "gold")
     readings, factors = _t(spark, root, "readings"), _t(spark, root, "unit_factors")
-    baseline = M.daily_station_stats(S.silver_as_of_load(readings, factors, DECEMBER_CUTOFF))
-    WAP.publish(spark, {"daily_station_stats": baseline}, out, "before-cutoff",
-                DECEMBER_CUTOFF)
+    suite = A.suite_from_table(_t(spark, root, "check_suite"))
+    WAP.wap_publish(spark, readings.where(F.col("load_ts") < F.lit(DECEMBER_CUTOFF)), factors, suite,
+                    out, "before-cutoff", DECEMBER_CUTOFF)
     inc_path = f"{out}/gold/daily_increment"
     storage.write_table(INC.gold_incremental(readings, factors, DECEMBER_CUTOFF), inc_path)
     increment = spark.read.parquet(inc_path)
-    INC.apply_gold_increment(spark, out, increment, "after-cutoff", RUN_AS_OF)
+    layers.write_silver(readings, factors, out)
+    if WAP.last_published_run(spark, out):
+        INC.apply_gold_increment(spark, out, increment, suite, "after-cutoff", RUN_AS_OF)
     return increment
 
 
@@ -396,15 +398,13 @@ def silver_from_bronze(spark: SparkSession, root: str) -> DataFrame:
 def merge_live_into_silver(spark: SparkSession, root: str) -> DataFrame:
     """Archive silver, upserted with the live-feed silver window by window."""
     out = new_run_dir(spark, "merge")
-    layers.write_silver(_t(spark, root, "readings"), _t(spark, root, "unit_factors"), out)
-    silver_path = f"{out}/silver"
-    archive = spark.read.parquet(silver_path).withColumn("source", F.lit("archive"))
-    storage.write_table(archive.checkpoint(), f"{out}/silver_tagged", "observed_date")
+    layers.write_silver(_t(spark, root, "readings"), _t(spark, root, "unit_factors"), out,
+                        source="archive")
     _bronze_silver(spark, root, out)
     live = (layers.read_silver(spark, f"{out}/live").withColumn("source", F.lit("live")))
     scopes = B.winning_loads(_t(spark, root, "responses")).select(*B.WINDOW_KEY)
-    INC.merge_into_silver(spark, f"{out}/silver_tagged", live, scopes)
-    return spark.read.parquet(f"{out}/silver_tagged").select(*S.SILVER_COLUMNS, "source")
+    INC.merge_into_silver(spark, f"{out}/silver", live, scopes)
+    return spark.read.parquet(f"{out}/silver").select(*S.SILVER_COLUMNS, "source")
 
 
 # ---------------------------------------------------------------- streams

@@ -107,7 +107,7 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date: date,
     """Apply one day's states to a history (incremental daily run).
 
     Rejects an older snapshot and an empty one (a failed listing must not close
-    every station). Replaying the last applied day changes nothing.
+    every station). A second fetch of the last applied day replaces the first.
     """
     if last_applied is not None and snapshot_date < last_applied:
         raise ValueError(f"snapshot {snapshot_date} is older than {last_applied}")
@@ -115,8 +115,13 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date: date,
         raise ValueError(f"snapshot {snapshot_date} is empty")
     # The history is read four times below; a reliable checkpoint keeps the
     # plan flat when days are applied one after another.
-    history = history.checkpoint()
     d = F.lit(snapshot_date)
+    if snapshot_date == last_applied:  # undo that day before it is applied anew
+        ended = F.col("valid_to") == d
+        history = (history.where(F.col("valid_from") != d)
+                   .withColumn("is_current", F.col("is_current") | F.coalesce(ended, F.lit(False)))
+                   .withColumn("valid_to", F.when(~F.col("is_current"), F.col("valid_to"))))
+    history = history.checkpoint()
     closed = history.where(~F.col("is_current"))
     cur = history.where(F.col("is_current")).alias("c")
     new = snapshot.alias("n")

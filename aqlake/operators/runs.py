@@ -106,10 +106,11 @@ def overlapping_runs(task_runs: DataFrame, as_of: datetime, bucket_s: int = 3600
     a = (task_runs.where(F.col("location_id").isNotNull())
          .select("attempt_id", "dag_id", "location_id", "window_start", "started_at",
                  F.coalesce("ended_at", F.lit(as_of)).alias("ended_at")))
-    s, e = F.unix_seconds("started_at"), F.unix_seconds("ended_at")
+    s, e = F.unix_micros("started_at"), F.unix_micros("ended_at")
+    size = bucket_s * 1_000_000
     cover = a.withColumn("bucket", F.explode(F.sequence(
-        F.floor(s / bucket_s), F.greatest(F.floor(s / bucket_s), F.floor((e - 1) / bucket_s)))))
-    later = a.withColumn("bucket", F.floor(s / bucket_s))
+        F.floor(s / size), F.greatest(F.floor(s / size), F.floor((e - 1) / size)))))
+    later = a.withColumn("bucket", F.floor(s / size))
     x, y = cover.alias("x"), later.alias("y")
     cond = ((F.col("x.dag_id") == F.col("y.dag_id"))
             & (F.col("x.location_id") == F.col("y.location_id"))

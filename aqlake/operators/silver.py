@@ -23,6 +23,7 @@ from aqlake.functions.columns import (bounded_broadcast, local_date, local_hour,
 REASONS = ["missing_key", "bad_cast", "null_value", "unknown_unit",
            "negative", "implausible", "duplicate"]
 MAX_UGM3 = 2000.0
+COPY_GROUPS = 64  # parts that the copies of one reading are first ranked in
 READING_KEY = ("sensor_id", "observed_at")
 DELIVERY_ORDER = ("load_ts", "page", "reading_id")
 
@@ -91,30 +92,28 @@ def classify_readings(readings: DataFrame, unit_factors: DataFrame,
                       max_ugm3: float = MAX_UGM3) -> DataFrame:
     """Every input row with its ``reason`` (null when kept).
 
-    Skew-proof: the winner of each reading key is found with a window group
-    limit, which keeps one candidate per key and map task before the shuffle,
-    so a hot group of copies never gathers in one task. Rows then learn
-    whether they won through a join on a per-row id, which is unique and so
-    spreads evenly. Valid rows compete only among themselves, so an invalid
-    copy can never displace a valid one; exact copies lose to one of them.
-
-    The row id comes from ``monotonically_increasing_id`` over the input, which
-    is stable when the input is a file scan (plus filters and projections), as
-    are the tables this library reads. Write or checkpoint a shuffled input
-    before classifying it, so both uses of the id see the same rows.
+    Only valid rows are shuffled to find duplicates, so an invalid copy can never
+    displace a valid one. The copies of a key are ranked in two steps: first
+    among those read by the same group of tasks, then the best of each group.
+    Every row goes through once and learns its own outcome, so a hot group of
+    copies is split, and the result doesn't depend on how the factors are joined.
     """
     cast_flag = "cast_failed" in readings.columns
     df = (with_factor(readings, unit_factors)
-          .withColumn("reason", rule_reason(max_ugm3, cast_flag))
-          .withColumn("_row", F.monotonically_increasing_id()))
-    w = Window.partitionBy(*READING_KEY).orderBy(*delivery_order(), F.col("_row").asc())
-    winners = (df.where(F.col("reason").isNull())
-               .withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-               .select("_row", F.lit(True).alias("_won")))
-    return (df.join(winners, "_row", "left")
-            .withColumn("reason", F.coalesce(
-                F.col("reason"), F.when(F.col("_won").isNull(), F.lit("duplicate"))))
-            .drop("_row", "_won"))
+          .withColumn("reason", rule_reason(max_ugm3, cast_flag)))
+    ties = [F.col(c).asc_nulls_last() for c in ("location_id", "unit", "source_file")
+            if c in df.columns]
+    order = [*delivery_order(), *ties]
+    near = Window.partitionBy(*READING_KEY, "_group").orderBy(*order)
+    final = Window.partitionBy(*READING_KEY, "_heat").orderBy(*order)
+    valid = (df.where(F.col("reason").isNull())
+             .withColumn("_group", F.spark_partition_id() % COPY_GROUPS)
+             .withColumn("_best", F.row_number().over(near) == 1)
+             .withColumn("_heat", F.when(F.col("_best"), -1).otherwise(F.col("_group")))
+             .withColumn("_rank", F.row_number().over(final))
+             .withColumn("reason", F.when(~F.col("_best") | (F.col("_rank") > 1), "duplicate"))
+             .drop("_group", "_best", "_heat", "_rank"))
+    return df.where(F.col("reason").isNotNull()).unionByName(valid)
 
 
 def silver_projection() -> list:

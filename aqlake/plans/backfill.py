@@ -47,7 +47,7 @@ def archive_backfill(spark: SparkSession, readings: DataFrame, unit_factors: Dat
             break
         chunk = readings.where((F.col("observed_at") >= F.lit(start))
                                & (F.col("observed_at") < F.lit(end)))
-        layers.write_silver(chunk, unit_factors, root)
+        layers.write_silver(chunk, unit_factors, root, start.date(), end.date())
         n = chunk.count()
         append_table(spark.createDataFrame([(start, end, n)], PROGRESS_SCHEMA),
                      f"{root}/backfill/progress")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from aqlake.functions.columns import local_date, norm_parameter
 from aqlake.operators import marts as M
 from aqlake.operators import silver as S
 from aqlake.plans import publish as P
+from aqlake.plans.layers import read_silver
 from aqlake.sources.storage import clear_partitions, overwrite_partitions, read_partitions
 
 DAILY_KEY = ["location_id", "parameter", "local_date"]
@@ -29,7 +30,13 @@ def gold_incremental(readings: DataFrame, unit_factors: DataFrame,
     """Recomputed daily rows for the touched groups; emptied groups come back
     with zero counts and null statistics so the caller deletes them."""
     touched = touched_daily_groups(readings, cutoff)
-    clean = S.clean_readings(readings, unit_factors).join(touched, DAILY_KEY, "left_semi")
+    # A reading's copies share its time, so other days can go before deduplication.
+    days = [r["local_date"] for r in touched.select("local_date").distinct().collect()]
+    around = {d + timedelta(days=n) for d in days if d for n in (-1, 0, 1)}
+    near = readings.where(F.to_date("observed_at").isin(sorted(around))
+                          & (F.col("observed_at") >= F.lit(min(around, default=None)))
+                          & (F.col("observed_at") < F.lit(max(around, default=None)) + F.expr("interval 1 day")))
+    clean = S.clean_readings(near, unit_factors).join(touched, DAILY_KEY, "left_semi")
     fresh = M.daily_station_stats(clean)
     return (touched.join(fresh, DAILY_KEY, "left")
             .select(*DAILY_KEY,
@@ -39,15 +46,16 @@ def gold_incremental(readings: DataFrame, unit_factors: DataFrame,
 
 
 def apply_gold_increment(spark: SparkSession, root: str, increment: DataFrame,
-                         run_id: str, at: datetime) -> DataFrame:
-    """Read the last published daily mart, replace the touched groups (dropping
-    emptied ones) and publish the result as the next run."""
+                         suite: list[dict], run_id: str, at: datetime) -> DataFrame:
+    """Read the last published daily mart, replace the touched groups (dropping emptied
+    ones) and, if silver passes its audit, publish the result as the next run."""
     current = P.read_published(spark, root, "daily_station_stats")
     if current is None:
         raise RuntimeError("no published daily_station_stats run to update")
     keep = current.join(increment.select(*DAILY_KEY), DAILY_KEY, "left_anti")
     nxt = keep.unionByName(increment.where(F.col("n_readings") > 0).select(*current.columns))
-    P.publish(spark, {"daily_station_stats": nxt}, root, run_id, at)
+    P.audit_and_publish(spark, read_silver(spark, root), {"daily_station_stats": nxt}, suite, root,
+                        run_id, at)
     return P.read_published(spark, root, "daily_station_stats")
 
 

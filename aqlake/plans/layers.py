@@ -2,33 +2,48 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqlake.operators.silver import (QUARANTINE_COLUMNS, SILVER_COLUMNS,
                                      classify_readings, to_quarantine, to_silver)
-from aqlake.sources.storage import overwrite_partitions
+from aqlake.session import new_run_dir
+from aqlake.sources.storage import clear_partitions, overwrite_partitions, partition_values
 
 PARTITION = "observed_date"
 
 
-def write_silver(readings: DataFrame, unit_factors: DataFrame, root: str) -> None:
-    """Classify once, then write silver and quarantine partitioned by UTC date.
+def write_silver(readings: DataFrame, unit_factors: DataFrame, root: str,
+                 start: date | None = None, end: date | None = None,
+                 source: str | None = None) -> None:
+    """Make silver and quarantine hold exactly ``readings``, partitioned by UTC date.
 
-    The classified frame feeds both writes, so it is persisted (spilling to
-    disk) rather than recomputing the deduplication shuffle. Rewriting the
-    same input replaces the same partitions with the same rows.
+    ``readings`` are all rows observed on the dates from ``start`` until before ``end``
+    (open if null): dates in that range that a layer no longer fills are emptied, so a
+    rerun leaves no reading that was withdrawn or has changed sides. The rows are
+    classified once, into a table in the shared folder that both layers are made of.
+    With ``source``, silver carries it as a column.
     """
-    classified = classify_readings(readings, unit_factors).persist()
-    try:
-        clean = to_silver(classified.where(F.col("reason").isNull()))
-        overwrite_partitions(clean.withColumn(PARTITION, F.to_date("observed_at")),
-                             f"{root}/silver", PARTITION)
-        rejected = to_quarantine(classified.where(F.col("reason").isNotNull()))
-        overwrite_partitions(rejected.withColumn(PARTITION, F.to_date("observed_at")),
-                             f"{root}/quarantine", PARTITION)
-    finally:
-        classified.unpersist()
+    spark = readings.sparkSession
+    path = new_run_dir(spark, "classified")
+    classify_readings(readings, unit_factors).write.parquet(path)
+    classified = spark.read.parquet(path)
+    clean = to_silver(classified.where(F.col("reason").isNull()))
+    if source:
+        clean = clean.withColumn("source", F.lit(source))
+    rejected = to_quarantine(classified.where(F.col("reason").isNotNull()))
+    filled = (classified.groupBy(F.to_date("observed_at").alias(PARTITION))  # as many as the calendar has
+              .agg(F.max(F.col("reason").isNull()).alias("clean"),
+                   F.max(F.col("reason").isNotNull()).alias("rejected")).collect())
+    for rows, layer, kind in ((clean, f"{root}/silver", "clean"),
+                              (rejected, f"{root}/quarantine", "rejected")):
+        stale = set(partition_values(spark, layer)) - {str(r[PARTITION]) for r in filled if r[kind]}
+        stale = [d for d in stale if (start is None or d >= str(start)) and (end is None or d < str(end))]
+        dated = rows.withColumn(PARTITION, F.to_date("observed_at"))
+        overwrite_partitions(dated, layer, PARTITION)
+        clear_partitions(spark, dated, layer, PARTITION, sorted(stale))
 
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame:

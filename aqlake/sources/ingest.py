@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import sys
 import time
 from collections.abc import Callable, Iterator
@@ -71,24 +72,30 @@ def hourly_work(locations: DataFrame, day: date) -> DataFrame:
                 F.unix_seconds("window_start") + 3600)))
 
 
+def result_count(body: str | None) -> int | None:
+    """Records on a page, or null if the page is truncated or no page at all."""
+    try:
+        return len(json.loads(body).get("results") or [])
+    except (ValueError, AttributeError, TypeError):
+        return None
+
+
 def ingest_pages(work: DataFrame, fetch: Callable[[dict, dict], tuple], load_ts: datetime,
                  limit: int = 25, retries: int = 3, rate_per_s: float = 1.0,
                  backoff_s: float = 1.0, partitions: int | None = None,
                  sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Fetch every page of each work row on the executors.
 
-    ``fetch(request, row)`` returns ``(http_status, body)`` and may raise
-    ``TimeoutError`` (stored with a null status). 429, 5xx and timeouts are
-    retried with exponential backoff up to ``retries`` attempts; a page that
+    ``fetch(request, row)`` returns ``(http_status, body)``; whatever it raises, and a
+    truncated page, is a failed attempt stored with a null status. These, 429 and
+    5xx are retried with exponential backoff up to ``retries`` attempts; a page that
     still fails ends that window's load and is kept as an error row, so one
     failing location never fails the job. Paging stops at an empty or short
     page. The request budget ``rate_per_s`` is split evenly across partitions.
     Output rows have the ``responses`` schema, one per attempt.
     """
-    n = partitions or max(1, work.rdd.getNumPartitions())
+    n = partitions or work.sparkSession.sparkContext.defaultParallelism
     per_task_interval = n / rate_per_s if rate_per_s > 0 else 0.0
-    import json
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_call = [0.0]
 
@@ -99,13 +106,12 @@ def ingest_pages(work: DataFrame, fetch: Callable[[dict, dict], tuple], load_ts:
             last_call[0] = time.monotonic()
             try:
                 return fetch(req, row)
-            except TimeoutError:
+            except Exception:  # one location's failure must not end the others' work
                 return None, None
 
         for pdf in batches:
-            out = []
             for row in pdf.to_dict("records"):
-                page = 1
+                out, page = [], 1
                 while True:
                     req = {"locations_id": str(row["location_id"]),
                            "datetime_from": pd.Timestamp(row["window_start"]).strftime(
@@ -116,6 +122,9 @@ def ingest_pages(work: DataFrame, fetch: Callable[[dict, dict], tuple], load_ts:
                     status, body = None, None
                     for attempt in range(1, retries + 1):
                         status, body = throttled(req, row)
+                        n_results = result_count(body) if status == 200 else None
+                        if n_results is None and status == 200:
+                            status = None
                         out.append((row["location_id"], row["window_start"], row["window_end"],
                                     page, attempt, load_ts, status, req, body))
                         if status not in RETRYABLE and status is not None:
@@ -124,17 +133,13 @@ def ingest_pages(work: DataFrame, fetch: Callable[[dict, dict], tuple], load_ts:
                             sleep(backoff_s * (2 ** (attempt - 1)))
                     if status != 200:
                         break
-                    try:
-                        n_results = len(json.loads(body).get("results") or [])
-                    except (ValueError, AttributeError, TypeError):
-                        break
                     if n_results < limit:
                         break
                     page += 1
-            yield pd.DataFrame(out, columns=["location_id", "window_start", "window_end",
-                                             "page", "attempt", "load_ts", "http_status",
-                                             "request", "body"]).astype(
-                {"http_status": "Int64"})
+                yield pd.DataFrame(out, columns=["location_id", "window_start", "window_end",
+                                                 "page", "attempt", "load_ts", "http_status",
+                                                 "request", "body"]).astype(
+                    {"http_status": "Int64"})
 
     spread = work.repartition(n, "location_id")
     return spread.mapInPandas(run, RESPONSE_SCHEMA)

@@ -24,6 +24,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def partition_values(spark: SparkSession, path: str) -> list[str]:
+    """The values of a table's partition column, from the names of its folders."""
+    fs, p = _jvm_path(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return [n.split("=", 1)[1] for n in names if "=" in n]
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
                 mode: str = "overwrite") -> None:
     if partition_by:
