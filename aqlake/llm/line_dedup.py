@@ -36,19 +36,36 @@ def _halves(words: Column, n: Column) -> Column:
     return F.array(*cut(n), *cut(n - 1))
 
 
-def duplicate_lines(lines: DataFrame, least_words: int = 8) -> DataFrame:
-    """``line`` (a hash) and ``first`` of each distinct line within one edit of an earlier one.
+def words_of(line: Column) -> Column:
+    return F.filter(F.split(line, r"\s+"), lambda w: w != "")
 
-    ``lines`` has ``line``, ``words`` and ``first``, the place of its first occurrence. Lines of fewer
-    than ``least_words`` words have no near-duplicates: one word is too much of them.
+
+def candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``line``, ``first`` and ``words`` of the distinct ``lines`` that share a half with another.
+
+    Halves are narrow hashes; only the texts that hold such lines' first occurrences are read again.
     """
-    n = F.size("words")
-    long = lines.where(n >= least_words)
-    halves = long.select("line", F.explode(_halves(F.col("words"), n)).alias("half"))
+    halves = lines.where("halves is not null").select("line", F.explode("halves").alias("half"))
     shared = materialize(halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b"))
                          .where("a <> b").select("half"), "line-halves")
     likely = halves.join(shared, "half", "left_semi").select("line").distinct()
-    likely = materialize(long.join(likely, "line", "left_semi"), "line-candidates")
+    wanted = (lines.select("line", "first").join(likely, "line", "left_semi")
+              .groupBy(F.col("first.id").alias("at")).agg(F.collect_list(F.struct("first", "line")).alias("wanted")))
+    wanted = materialize(wanted, "line-candidates").hint("merge")
+    split = F.split("text", "\n")
+    picked = F.transform("wanted", lambda w: F.struct(
+        w["line"].alias("line"), w["first"].alias("first"), F.get(split, w["first"]["pos"]).alias("text")))
+    return materialize(docs.join(wanted, F.col("id") == F.col("at")).select(F.explode(picked).alias("l"))
+                       .select("l.line", "l.first", words_of(F.col("l.text")).alias("words"))
+                       .dropDuplicates(["line"]), "line-words")
+
+
+def duplicate_lines(likely: DataFrame) -> DataFrame:
+    """The ``line`` of each of the distinct lines that is within one edit of an earlier one.
+
+    ``likely`` has ``line`` (a hash), ``first`` (the place of its first occurrence) and ``words``.
+    """
+    n = F.size("words")
     # A replaced word leaves equal variants at the same place; a deleted one leaves the other line.
     places = F.sequence(F.lit(1), n)
 
@@ -58,7 +75,7 @@ def duplicate_lines(lines: DataFrame, least_words: int = 8) -> DataFrame:
     whole = F.struct(F.xxhash64("words").alias("key"), F.lit(0).alias("place"))
     near = likely.select("line", "first", F.explode(F.concat(F.array(whole), F.transform(
         places, lambda i: F.struct(F.xxhash64(variant(i)).alias("key"), i.alias("place"))))).alias("v"))
-    near = near.select("line", "first", "v.*")
+    near = materialize(near.select("line", "first", "v.*"), "line-neighbourhoods")
     mine = F.struct("first", "line")
     earliest = materialize(near.groupBy("key", "place").agg(F.min(mine).alias("one"), F.count("*").alias("n")),
                            "line-variants")
@@ -78,25 +95,26 @@ def duplicate_lines(lines: DataFrame, least_words: int = 8) -> DataFrame:
     return checked.select("line").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        least_words: int = 8) -> DataFrame:
     """Every row's id, ``n_lines``, ``n_dropped`` and ``text`` without the lines that repeat, or nearly
     repeat, one that came earlier: in a document of smaller id or further up in the same one.
 
-    Lines are compared by their words; lines without words stay. A null text stays null and has no lines;
+    Lines are compared by their words; lines without words stay. Lines of fewer than ``least_words``
+    words must be equal: one word is too much of them. A null text stays null and has no lines;
     rows without an id keep their text. Rows that repeat an id are one document and change alike.
     """
-    at = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("pos", "text"))
-    words = F.filter(F.split(F.trim("text"), r"\s+"), lambda w: w != "")
-    found = at.where("id is not null").select("id", "pos", words.alias("words")).where(F.size("words") > 0)
-    found = found.withColumn("line", F.xxhash64("words"))
-    first = materialize(found.groupBy("line").agg(F.min(F.struct("id", "pos")).alias("first"),
-                                                  F.count("*").alias("n")), "lines")
-    origin = first.select(F.col("line").alias("l"), F.col("first.id").alias("i"), F.col("first.pos").alias("p"), "first")
-    once = found.join(origin, (F.col("id") == F.col("i")) & (F.col("pos") == F.col("p"))
-                      & (F.col("line") == F.col("l"))).select("line", "words", "first").dropDuplicates(["line"])
-    near = materialize(duplicate_lines(once), "near-lines")
-    places = found.select("id", "pos", "line")
-    again = (places.join(first.where("n > 1"), "line")
+    source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    at = source.select("id", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
+    found = at.select("id", "pos", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
+    n = F.size("words")
+    marks = materialize(found.select("id", "pos", F.xxhash64("words").alias("line"),
+                                     F.when(n >= least_words, _halves(F.col("words"), n)).alias("halves")), "line-marks")
+    first = materialize(marks.groupBy("line").agg(
+        F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")), "lines")
+    near = materialize(duplicate_lines(candidates(source, first)), "near-lines")
+    places = marks.select("id", "pos", "line")
+    again = (places.join(first.where("n > 1").select("line", "first"), "line")
              .where(F.struct("id", "pos") != F.col("first")).select("id", "pos"))
     drop = (again.unionAll(places.join(near, "line").select("id", "pos")).distinct()
             .groupBy(F.col("id").alias("_id")).agg(F.collect_set("pos").alias("_drop")))
