@@ -465,3 +465,19 @@ def stream_publish(spark: SparkSession, root: str) -> DataFrame:
                       _t(spark, root, "unit_factors"), suite, out, f"{out}/_checkpoint",
                       RUN_AS_OF)
     return WAP.read_published(spark, out, "daily_station_stats")
+
+
+def monthly_exceedance_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Exceedance days per pollutant and month, to show the heating season."""
+    return X.monthly_exceedance_trend(M.daily_station_stats(_clean(spark, root)), _t(spark, root, "pollutant_limits"))
+
+
+def current_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """The front page of the dashboard: what each station measures now."""
+    return X.current_conditions(M.hourly_station_means(_clean(spark, root)), _t(spark, root, "pollutant_limits"),
+                                H.station_history(_t(spark, root, "station_listing")), RUN_AS_OF)
+
+
+def hourly_completeness_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the expected sensor-hours that arrived, per region and day."""
+    return M.hourly_completeness_by_region(_clean(spark, root), _t(spark, root, "station_listing"))

@@ -7,6 +7,8 @@ a size check. Exceedance is strict: a mean equal to the limit does not exceed.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,3 +129,33 @@ def city_exceedance_ranking(daily: DataFrame, history: DataFrame,
             .withColumn("place", F.rank().over(w).cast("int"))
             .where(F.col("place") <= k)
             .select("city", "parameter", "year", "place", "exceedance_days", "n_stations"))
+
+
+def monthly_exceedance_trend(daily: DataFrame, pollutant_limits: DataFrame,
+                             min_hours: int = MIN_DAY_HOURS) -> DataFrame:
+    """Valid and exceeding station days per pollutant and month, over all stations."""
+    over = F.col("mean_ugm3") > F.col("limit_ugm3")
+    return (daily.where(F.col("n_hours") >= min_hours)
+            .join(limits_for(pollutant_limits, "24h"), "parameter")
+            .groupBy("parameter", F.year("local_date").alias("year"), F.month("local_date").alias("month"))
+            .agg(F.countDistinct("location_id").alias("n_stations"),
+                 F.count(F.lit(1)).alias("valid_days"), F.count_if(over).alias("exceedance_days"),
+                 F.countDistinct(F.when(over, F.col("location_id"))).alias("n_stations_exceeding"))
+            .withColumn("exceedance_share", F.col("exceedance_days") / F.col("valid_days")))
+
+
+def current_conditions(hourly: DataFrame, pollutant_limits: DataFrame, history: DataFrame,
+                       as_of: datetime, min_hours: int = MIN_DAY_HOURS) -> DataFrame:
+    """Latest hour and 24-hour mean of each pollutant at each station, with its place and limit."""
+    recent = hourly.where((F.col("observed_at") >= F.lit(as_of - timedelta(hours=24)))
+                          & (F.col("observed_at") < F.lit(as_of)))
+    now = (recent.groupBy("location_id", "parameter")
+           .agg(F.max("observed_at").alias("last_observed_at"),
+                F.max_by("mean_ugm3", "observed_at").alias("last_ugm3"),
+                F.count(F.lit(1)).alias("n_hours"), F.avg("mean_ugm3").alias("mean_24h_ugm3")))
+    place = history.where("is_current").select("location_id", "location_name", "city", "region")
+    limit = limits_for(pollutant_limits, "24h").select("parameter", "limit_ugm3")
+    over = F.when(F.col("n_hours") >= min_hours, F.col("mean_24h_ugm3") > F.col("limit_ugm3"))
+    return (now.join(limit, "parameter", "left").join(place, "location_id", "left")
+            .select("location_id", "parameter", "location_name", "city", "region", "last_observed_at",
+                    "last_ugm3", "n_hours", "mean_24h_ugm3", "limit_ugm3", over.alias("over_limit")))

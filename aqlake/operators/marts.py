@@ -241,3 +241,16 @@ def seasonal_profile(silver: DataFrame) -> DataFrame:
     return (station.groupBy("parameter", "season")
             .agg(F.count(F.lit(1)).alias("n_stations"),
                  F.avg("station_mean").alias("mean_ugm3")))
+
+
+def hourly_completeness_by_region(silver: DataFrame, station_listing: DataFrame) -> DataFrame:
+    """Observed over expected sensor-hours per region and local day; silent sensors count as expected."""
+    key = ["location_id", "sensor_id", "local_date"]
+    listed = (station_listing.groupBy("location_id", "sensor_id", F.col("snapshot_date").alias("local_date"))
+              .agg(F.max_by("region", "listed_at").alias("region")))
+    observed = silver.groupBy(*key).agg(F.countDistinct("observed_at").alias("n"))
+    return (listed.join(observed, key, "left")
+            .groupBy("region", "local_date")
+            .agg(F.sum(local_day_hours("local_date")).alias("expected_hours"),
+                 F.coalesce(F.sum("n"), F.lit(0)).alias("observed_hours"))
+            .withColumn("completeness", F.col("observed_hours") / F.col("expected_hours")))
