@@ -14,6 +14,8 @@ from aqlake.plans import publish as WAP
 from aqlake.session import new_run_dir
 from aqlake.sources import bronze as B
 from aqlake.sources.tables import read_table
+from aqlake.streaming import jobs as SJ
+from tests.builders import factors_df, reading, readings_df, utc
 
 AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
@@ -82,3 +84,30 @@ def test_live_merge_twice_changes_nothing(spark, small):
     assert rows(layers.read_silver(spark, root)) == once
     merged = layers.read_silver(spark, root)
     assert merged.groupBy(*S.READING_KEY).count().where("count > 1").count() == 0
+
+
+def test_rerun_leaves_no_stale_rows(spark):
+    f = factors_df(spark)
+    day = [utc(2025, 1, d, 5) for d in (1, 2, 3)]
+    good = [reading(i, i, 10.0, t, utc(2025, 1, 4)) for i, t in enumerate(day, 1)]
+    bad = [reading(i, i, -1.0, t, utc(2025, 1, 4)) for i, t in enumerate(day, 1)]
+    root = new_run_dir(spark, "test-rerun")
+    for rows_in, n_silver in (([good[0], bad[1], good[2]], 2), ([bad[0], good[1]], 1)):
+        layers.write_silver(readings_df(spark, rows_in), f, root)
+        assert layers.read_silver(spark, root).count() == n_silver
+        assert layers.read_quarantine(spark, root).count() == len(rows_in) - n_silver
+
+
+def test_classification_does_not_depend_on_the_join(spark, small, monkeypatch):
+    r, f = read_table(spark, small, "readings"), read_table(spark, small, "unit_factors")
+    want = S.clean_readings(r, f).count()
+    monkeypatch.setattr(S, "bounded_broadcast", lambda df, *a, **k: df.hint("merge"))
+    kept = S.classify_readings(r, f).where("reason is null")
+    assert kept.count() == want == kept.select(*S.READING_KEY).distinct().count()
+
+
+def test_stream_batch_of_rejected_rows_only(spark):
+    root = new_run_dir(spark, "test-rejected")
+    batch = readings_df(spark, [reading(1, 1, -1.0, utc(2025, 1, 1, 5), utc(2025, 1, 2))])
+    touched = SJ.merge_readings_batch(spark, batch, factors_df(spark), root, "made-up-0")
+    assert touched.count() == 0 and "observed_date" in touched.columns
