@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aqlake.llm.tables import share_package
+
 WORD_END = "</w>"
 WORDS_KEPT = 250_000
 NEVER = 1 << 60
@@ -196,6 +198,7 @@ def round_trip(docs: DataFrame, spec: str, text_col: str = "text", into: str = "
     these ids decode to, tokens joined by spaces. A null text encodes as an empty one, to no ids. ``spec`` is
     the content of the tokenizer file, so executors need no path.
     """
+    share_package(docs)
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def run(text: pd.Series) -> pd.DataFrame:

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aqlake.llm.tables import share_package
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("script style noscript template head title svg iframe object select textarea button".split())
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
@@ -257,6 +259,7 @@ def extract(pages: DataFrame, html_col: str = "html", into: str = "text") -> Dat
     A null or empty page has no text; repeated rows give repeated results. An existing column of
     the same name is replaced.
     """
+    share_package(pages)
     model = trained_model()
 
     def run(html: pd.Series) -> pd.Series:

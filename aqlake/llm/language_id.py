@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aqlake.llm.tables import held_out, materialize
+from aqlake.llm.tables import share_package, held_out, materialize
 
 LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
@@ -196,6 +196,7 @@ def identify(docs: DataFrame, trees: ContextTrees | None, text_col: str = "text"
     language first in alphabetical order. A text that is null or has no letter is ``und`` with
     score 0, as is every text when nothing could be learned. Repeated rows give repeated results.
     """
+    share_package(docs)
     def score(text: pd.Series) -> pd.DataFrame:
         known = np.array([isinstance(x, str) and LETTER.search(x) is not None for x in text], bool)
         names = np.full(len(text), UNDETERMINED, object)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqlake.llm.components import connected_components
-from aqlake.llm.tables import materialize
+from aqlake.llm.tables import share_package, materialize
 
 MAX_BITS = 2
 BLOCKS = 4  # of 16 bits; two differing bits leave two of them equal
@@ -54,6 +54,7 @@ def fingerprint(text: bytes, words: int = 3) -> int:
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  words: int = 3) -> DataFrame:
     """``docs``' ids with ``fp``, the fingerprint of the whole text as a signed long."""
+    share_package(docs)
     def of(texts: pd.Series) -> pd.Series:
         found = [fingerprint(t.encode("utf-8", "surrogatepass"), words) for t in texts]
         return pd.Series(np.array(found, np.uint64).view(np.int64))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqlake.llm.tables import held_out, materialize, sample_by_hash
+from aqlake.llm.tables import share_package, held_out, materialize, sample_by_hash
 
 WORD = re.compile(r"[^\W\d_]+")
 # Terms for groups of people, by kind; within a kind one can stand for another.
@@ -83,6 +83,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, vocabul
     The vocabulary are the words of at least ``least_texts`` sampled texts that tell most about the
     label, chosen in Spark; only they leave the executors. Without labelled rows every score is 0.5.
     """
+    share_package(docs)
     known = labels.where(F.col("toxic").isNotNull() & ~held_out("doc_id")).select("doc_id", "toxic")
     sample = materialize(sample_by_hash(known.dropDuplicates(["doc_id"]), "doc_id", sample_rows), "toxic-sample")
     distinct = F.pandas_udf(lambda text: text.map(lambda t: list(words_of(t))), "array<string>")
@@ -108,6 +109,7 @@ def score(docs: DataFrame, model: tuple[dict[str, float], float], text_col: str
 
     A null text scores as an empty one; repeated rows get equal scores.
     """
+    share_package(docs)
     weights, bias = model
 
     def run(text: pd.Series) -> pd.Series:

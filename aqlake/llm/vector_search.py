@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aqlake.llm.tables import materialize
+from aqlake.llm.tables import share_package, materialize
 
 DEGREE = 32
 BEAM = 96
@@ -157,6 +157,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int
     lengths never meet. Copies of a vector are indexed once, with as many of their least ids as
     an answer can hold. Rows that repeat an id count once. An empty table gives no rows.
     """
+    share_package(vectors)
     def usable(df: DataFrame) -> DataFrame:
         sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return (df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
