@@ -22,6 +22,7 @@ from aqlake.plans import incremental as INC
 from aqlake.plans import layers
 from aqlake.plans import outputs as P
 from aqlake.plans import publish as WAP
+from aqlake.plans import snapshots as SN
 from aqlake.sources import storage
 from aqlake.sources import bronze as B
 from aqlake.sources import ingest as I
@@ -40,6 +41,8 @@ YEAR_END = datetime(2026, 1, 1, 0, 0, tzinfo=UTC)
 # Listing days that define the expected hourly ingest windows.
 WORKING_FIRST_DAY = date(2025, 12, 2)
 WORKING_LAST_DAY = date(2025, 12, 31)
+# Last listing day of the archive; later ones arrive day by day.
+DAILY_RUNS_AFTER = date(2025, 12, 24)
 # Time the orchestration log is read at.
 LOG_AS_OF = datetime(2026, 1, 1, 6, 0, tzinfo=UTC)
 
@@ -171,6 +174,18 @@ def station_history(spark: SparkSession, root: str) -> DataFrame:
     return P.write_station_history(spark, _history(spark, root), out)
 
 
+def station_snapshot_run(spark: SparkSession, root: str) -> DataFrame:
+    """Build the history of the past, then apply the last week's listings day by day."""
+    out = new_run_dir(spark, "snapshots")
+    listing = _t(spark, root, "station_listing")
+    SN.start_history(spark, listing, out, DAILY_RUNS_AFTER)
+    new_days = (listing.where(F.col("snapshot_date") > F.lit(DAILY_RUNS_AFTER))
+                .select("snapshot_date").distinct().orderBy("snapshot_date").collect())
+    for row in new_days:
+        SN.apply_day(spark, listing, out, row["snapshot_date"])
+    return SN.read_history(spark, out).select(*H.HISTORY_COLUMNS)
+
+
 def station_hashdiff(spark: SparkSession, root: str) -> DataFrame:
     return H.station_hashdiff(_t(spark, root, "station_listing"))
 

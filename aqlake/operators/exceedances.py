@@ -71,18 +71,22 @@ def hourly_limit_exceedances(hourly: DataFrame, pollutant_limits: DataFrame) ->
 def rolling_8h_means(hourly: DataFrame, min_hours: int = 6) -> DataFrame:
     """8-hour means ending at each hour h over hours h-7..h.
 
-    Every hourly value contributes to the eight means ending in the next
-    eight hours, so the result is a plain grouped aggregate (8x rows, no sort),
-    and an hour with no value of its own still gets a mean when enough of its
-    preceding hours have one.
+    One window per station and pollutant (at most a value an hour) holds each
+    value's last eight. A value also serves the hours after it that have none of
+    their own, so these still get a mean when enough of their preceding hours
+    have a value; rows multiply only there.
     """
-    ends = F.explode(F.sequence(F.lit(0), F.lit(7)))
-    spread = (hourly.select("location_id", "mean_ugm3", "observed_at", ends.alias("k"))
-              .withColumn("end_hour", F.timestamp_seconds(
-                  F.unix_seconds("observed_at") + F.col("k") * 3600)))
-    return (spread.groupBy("location_id", "end_hour")
-            .agg(F.count(F.lit(1)).alias("n_present"), F.avg("mean_ugm3").alias("mean_8h"))
-            .where(F.col("n_present") >= min_hours))
+    order = Window.partitionBy("location_id", "parameter").orderBy("at")
+    values = hourly.select("location_id", "parameter", "mean_ugm3", F.unix_seconds("observed_at").alias("at"))
+    served = F.least(F.col("at") + 7 * 3600, F.lead("at").over(order) - 3600)
+    recent = F.collect_list(F.struct("at", F.col("mean_ugm3").alias("v"))).over(order.rowsBetween(-7, 0))
+    ends = (values.withColumn("until", served).withColumn("recent", recent)
+            .withColumn("end", F.explode(F.sequence("at", "until", F.lit(3600).cast("bigint")))))
+    inside = F.filter("recent", lambda r: r["at"] > F.col("end") - 8 * 3600)
+    total = F.aggregate("inside", F.lit(0.0), lambda s, r: s + r["v"])
+    return (ends.withColumn("inside", inside).where(F.size("inside") >= min_hours)
+            .select("location_id", "parameter", F.timestamp_seconds("end").alias("end_hour"),
+                    F.size("inside").alias("n_present"), (total / F.size("inside")).alias("mean_8h")))
 
 
 def o3_8h_exceedances(hourly: DataFrame, pollutant_limits: DataFrame,
@@ -90,10 +94,9 @@ def o3_8h_exceedances(hourly: DataFrame, pollutant_limits: DataFrame,
     """Days whose maximum 8-hour ozone mean exceeds the target, per station and year."""
     limit = limits_for(pollutant_limits, "8h").where(F.col("parameter") == "o3")
     means = rolling_8h_means(hourly.where(F.col("parameter") == "o3"))
-    days = (means.groupBy("location_id", local_date("end_hour").alias("local_date"))
+    days = (means.groupBy("location_id", "parameter", local_date("end_hour").alias("local_date"))
             .agg(F.count(F.lit(1)).alias("n_means"), F.max("mean_8h").alias("max_8h"))
             .where(F.col("n_means") >= min_means)
-            .withColumn("parameter", F.lit("o3"))
             .join(limit, "parameter"))
     return (days.groupBy("location_id", F.year("local_date").alias("year"))
             .agg(F.count(F.lit(1)).alias("valid_days"),

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from aqlake.operators import history as H
+from aqlake.plans import snapshots as SN
 from tests.builders import LISTING_SCHEMA, utc
 
 
@@ -85,6 +86,26 @@ def test_changes_and_sensor_diff(listing):
     assert diff == {(3, "2025-01-05"): ([], [12])}
 
 
+def test_daily_runs_match_batch_and_take_the_latest_fetch(spark, listing, tmp_path):
+    root, cols = str(tmp_path), H.HISTORY_COLUMNS
+
+    def rows(df):
+        return sorted(map(tuple, df.select(*cols).collect()))
+
+    early = listing.where("snapshot_date < '2025-01-03' or hour(listed_at) < 9")
+    SN.start_history(spark, listing, root, date(2025, 1, 2))
+    SN.apply_day(spark, early, root, date(2025, 1, 3))
+    assert rows(SN.read_history(spark, root)) == rows(H.station_history(early.where("snapshot_date <= '2025-01-03'")))
+    for d in (3, 4, 5):  # the third was fetched again, with a new name
+        SN.apply_day(spark, listing, root, date(2025, 1, d))
+    want = rows(H.station_history(listing))
+    assert rows(SN.read_history(spark, root)) == want
+    for refused in (date(2025, 1, 4), date(2025, 1, 6)):  # older; without a listing
+        with pytest.raises(ValueError):
+            SN.apply_day(spark, listing, root, refused)
+    assert rows(SN.read_history(spark, root)) == want
+
+
 def test_incremental_apply_matches_batch_and_rejects(spark, listing):
     states = H.daily_state(listing)
     days = sorted({r["snapshot_date"] for r in states.select("snapshot_date").collect()})
