@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from aqlake.operators import audit as A
 from aqlake.operators import exceedances as X
+from aqlake.operators import freshness as FR
 from aqlake.operators import history as H
 from aqlake.operators import marts as M
 from aqlake.operators import runs as R
 from aqlake.operators import silver as S
+from aqlake.plans import alarms as AL
 from aqlake.plans import backfill as BF
 from aqlake.plans import incremental as INC
 from aqlake.plans import layers
@@ -155,8 +157,11 @@ def check_custom(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_report(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the archive once, then audit the written rows."""
+    path = f"{new_run_dir(spark, 'audit')}/clean"
+    storage.write_table(_clean(spark, root), path)
     suite = A.suite_from_table(_t(spark, root, "check_suite"))
-    return A.audit_report(spark, _clean(spark, root), suite, RUN_AS_OF)
+    return A.audit_report(spark, spark.read.parquet(path), suite, RUN_AS_OF)
 
 
 def detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -496,3 +501,16 @@ def current_conditions(spark: SparkSession, root: str) -> DataFrame:
 def hourly_completeness_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Share of the expected sensor-hours that arrived, per region and day."""
     return M.hourly_completeness_by_region(_clean(spark, root), _t(spark, root, "station_listing"))
+
+
+def freshness_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a station's newest reading was too old, one alert for each."""
+    out = new_run_dir(spark, "freshness")
+    deliveries = FR.valid_deliveries(_t(spark, root, "readings"), _t(spark, root, "unit_factors"))
+    return AL.record_stale_periods(spark, FR.stale_periods(deliveries, _history(spark, root), RUN_AS_OF), out, RUN_AS_OF)
+
+
+def schema_breaker(spark: SparkSession, root: str) -> DataFrame:
+    """Live silver without the loads whose records changed shape: what each load gave to it."""
+    out = new_run_dir(spark, "breaker")
+    return AL.silver_behind_breaker(spark, _t(spark, root, "responses"), _t(spark, root, "unit_factors"), out, RUN_AS_OF)

@@ -88,15 +88,28 @@ def rule_reason(max_ugm3: float = MAX_UGM3, cast_flag: bool = False):
             .when(F.col("value_ugm3") > max_ugm3, "implausible"))
 
 
+def mark_latest(rows: DataFrame, order: list) -> DataFrame:
+    """``rows`` with ``_latest``: whether a row comes first in ``order`` among the copies of its key.
+
+    The copies of a key are ranked in two steps, first among those read by the same
+    group of tasks, then the best of each group, so a hot group of copies is split.
+    """
+    near = Window.partitionBy(*READING_KEY, "_group").orderBy(*order)
+    final = Window.partitionBy(*READING_KEY, "_heat").orderBy(*order)
+    return (rows.withColumn("_group", F.spark_partition_id() % COPY_GROUPS)
+            .withColumn("_best", F.row_number().over(near) == 1)
+            .withColumn("_heat", F.when(F.col("_best"), -1).otherwise(F.col("_group")))
+            .withColumn("_latest", F.col("_best") & (F.row_number().over(final) == 1))
+            .drop("_group", "_best", "_heat"))
+
+
 def classify_readings(readings: DataFrame, unit_factors: DataFrame,
                       max_ugm3: float = MAX_UGM3) -> DataFrame:
     """Every input row with its ``reason`` (null when kept).
 
     Only valid rows are shuffled to find duplicates, so an invalid copy can never
-    displace a valid one. The copies of a key are ranked in two steps: first
-    among those read by the same group of tasks, then the best of each group.
-    Every row goes through once and learns its own outcome, so a hot group of
-    copies is split, and the result doesn't depend on how the factors are joined.
+    displace a valid one. Every row goes through once and learns its own outcome,
+    so the result doesn't depend on how the factors are joined.
     """
     cast_flag = "cast_failed" in readings.columns
     df = (with_factor(readings, unit_factors)
@@ -104,15 +117,8 @@ def classify_readings(readings: DataFrame, unit_factors: DataFrame,
     ties = [F.col(c).asc_nulls_last() for c in ("location_id", "unit", "source_file")
             if c in df.columns]
     order = [*delivery_order(), *ties]
-    near = Window.partitionBy(*READING_KEY, "_group").orderBy(*order)
-    final = Window.partitionBy(*READING_KEY, "_heat").orderBy(*order)
-    valid = (df.where(F.col("reason").isNull())
-             .withColumn("_group", F.spark_partition_id() % COPY_GROUPS)
-             .withColumn("_best", F.row_number().over(near) == 1)
-             .withColumn("_heat", F.when(F.col("_best"), -1).otherwise(F.col("_group")))
-             .withColumn("_rank", F.row_number().over(final))
-             .withColumn("reason", F.when(~F.col("_best") | (F.col("_rank") > 1), "duplicate"))
-             .drop("_group", "_best", "_heat", "_rank"))
+    valid = (mark_latest(df.where(F.col("reason").isNull()), order)
+             .withColumn("reason", F.when(~F.col("_latest"), "duplicate")).drop("_latest"))
     return df.where(F.col("reason").isNotNull()).unionByName(valid)
 
 
@@ -282,7 +288,7 @@ def records_as_readings(recs: DataFrame) -> DataFrame:
     """Typed API records (see ``aqlake.sources.bronze.typed_records``) shaped
     like archive readings, so the same cleaning rules apply."""
     return recs.select("reading_id", "location_id", "sensor_id", "parameter", "unit",
-                       "value", "cast_failed", "observed_at", "page", "load_ts")
+                       "value", "cast_failed", "observed_at", "page", "load_ts", "window_start")
 
 
 def quality_rollup(readings: DataFrame, unit_factors: DataFrame) -> DataFrame:

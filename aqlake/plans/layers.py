@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqlake.operators.silver import (QUARANTINE_COLUMNS, SILVER_COLUMNS,
-                                     classify_readings, to_quarantine, to_silver)
+                                     classify_readings, silver_projection, to_quarantine)
 from aqlake.session import new_run_dir
 from aqlake.sources.storage import clear_partitions, overwrite_partitions, partition_values
 
@@ -17,20 +17,21 @@ PARTITION = "observed_date"
 
 def write_silver(readings: DataFrame, unit_factors: DataFrame, root: str,
                  start: date | None = None, end: date | None = None,
-                 source: str | None = None) -> None:
+                 source: str | None = None, extra: tuple[str, ...] = ()) -> None:
     """Make silver and quarantine hold exactly ``readings``, partitioned by UTC date.
 
     ``readings`` are all rows observed on the dates from ``start`` until before ``end``
     (open if null): dates in that range that a layer no longer fills are emptied, so a
     rerun leaves no reading that was withdrawn or has changed sides. The rows are
     classified once, into a table in the shared folder that both layers are made of.
-    With ``source``, silver carries it as a column.
+    With ``source``, silver carries it as a column; it also keeps the ``extra`` columns of
+    ``readings``.
     """
     spark = readings.sparkSession
     path = new_run_dir(spark, "classified")
     classify_readings(readings, unit_factors).write.parquet(path)
     classified = spark.read.parquet(path)
-    clean = to_silver(classified.where(F.col("reason").isNull()))
+    clean = classified.where(F.col("reason").isNull()).select(*silver_projection(), *extra)
     if source:
         clean = clean.withColumn("source", F.lit(source))
     rejected = to_quarantine(classified.where(F.col("reason").isNotNull()))
