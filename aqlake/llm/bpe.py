@@ -77,7 +77,9 @@ class WordTokenizer:
             made_of.setdefault(vocab[a + b], (vocab[a], vocab[b], rank))
         self.right_edge = [self._edge(i, 1, made_of) for i in range(len(self.names))]
         self.left_edge = [self._edge(i, 0, made_of) for i in range(len(self.names))]
-        self.words = Recent(("\n" + w, np.array([i], "<u4").tobytes()) for w, i in self.special.items())
+        # Special tokens have no word to learn them from again, so they are never forgotten.
+        self.special_ids = {"\n" + w: np.array([i], "<u4").tobytes() for w, i in self.special.items()}
+        self.words = Recent()
         self.pieces = Recent()  # what stands between white space: words with their punctuation
         self.borders: dict[tuple[int, int], bool] = {}
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
@@ -160,10 +162,11 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit token ids of each whole text."""
         split = [self._pieces(t) for t in texts]
-        new = {p: [p] if p[:1] == "\n" else self.split.findall(p)
-               for p in self.pieces.missing(set().union(*split))}
+        new = {p: self.split.findall(p)
+               for p in self.pieces.missing(set().union(*split) - self.special_ids.keys())}
         self.learn(self.words.missing(set().union(*new.values())))
         self.pieces.update((p, b"".join([self.words[w] for w in words])) for p, words in new.items())
+        self.pieces.update(self.special_ids)
         return [b"".join([self.pieces[p] for p in pieces]) for pieces in split]
 
     def _pieces(self, text: str) -> list[str]:
