@@ -25,6 +25,7 @@ from aqlake.llm.tables import share_package
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("script style noscript template head title svg iframe object select textarea button".split())
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
     q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
 SECTIONS = set("article main section nav header footer aside form div body td ul ol table".split())
@@ -58,7 +59,16 @@ class _Blocks(HTMLParser):
             self.blocks.append(Block(text, tuple(self.open), self.linked))
         self.parts, self.linked = [], 0
 
+    def _leave_head(self) -> None:
+        """Close an open head at what can't stand in it, since pages may leave ``</head>`` out."""
+        if self.open and self.open[-1][0] == "head":
+            self._close("head")
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body":
+            self._close("head")
+        elif tag not in IN_HEAD:
+            self._leave_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
@@ -89,6 +99,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         if not self.hidden:
             self.parts.append(data)
             if self.links:
