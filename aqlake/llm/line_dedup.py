@@ -3,7 +3,8 @@
 A line's neighbourhood is the line itself and all variants with one word deleted. Two lines are
 within one edit (a word inserted, deleted or replaced) exactly if they share a variant, so equal
 hashed variants propose the pairs, and an edit distance on the words confirms them. The
-earliest line stays.
+earliest line stays. Lines without a word in common are never near each other, so a line's only
+word isn't deleted.
 
 Lines without a shared half can't be within one edit, so only those that share one list their
 variants; an ordinary line costs a few hashes.
@@ -28,9 +29,9 @@ def within_one_edit(a: Column, b: Column) -> Column:
 
 def _halves(words: Column, n: Column) -> Column:
     """Hashes of the line's start and end, cut as for a partner of its own length and one word longer
-    or shorter. Lines within one edit agree in one of them."""
+    or shorter. Lines within one edit that have a word in common agree in one of them."""
     def cut(shorter: Column) -> list[Column]:
-        half = F.floor(shorter / 2).cast("int")
+        half = F.greatest(F.floor(shorter / 2).cast("int"), F.lit(1))
         return [F.xxhash64(F.lit("start"), shorter, F.slice(words, 1, half)),
                 F.xxhash64(F.lit("end"), shorter, F.slice(words, n - half + 1, half))]
     return F.array(*cut(n), *cut(n - 1))
@@ -45,7 +46,7 @@ def candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     Halves are narrow hashes; only the texts that hold such lines' first occurrences are read again.
     """
-    halves = lines.where("halves is not null").select("line", F.explode("halves").alias("half"))
+    halves = lines.select("line", F.explode("halves").alias("half"))
     shared = materialize(halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b"))
                          .where("a <> b").select("half"), "line-halves")
     likely = halves.join(shared, "half", "left_semi").select("line").distinct()
@@ -61,13 +62,14 @@ def candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(likely: DataFrame) -> DataFrame:
-    """The ``line`` of each of the distinct lines that is within one edit of an earlier one.
+    """The ``line`` of each of the distinct lines that is within one edit of an earlier one and has
+    a word in common with it.
 
     ``likely`` has ``line`` (a hash), ``first`` (the place of its first occurrence) and ``words``.
     """
     n = F.size("words")
     # A replaced word leaves equal variants at the same place; a deleted one leaves the other line.
-    places = F.sequence(F.lit(1), n)
+    places = F.filter(F.sequence(F.lit(1), n), lambda i: n > 1)
 
     def variant(i: Column) -> Column:
         return F.concat(F.slice("words", 1, i - 1), F.slice("words", i + 1, n))
@@ -95,21 +97,20 @@ def duplicate_lines(likely: DataFrame) -> DataFrame:
     return checked.select("line").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        least_words: int = 8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's id, ``n_lines``, ``n_dropped`` and ``text`` without the lines that repeat, or nearly
     repeat, one that came earlier: in a document of smaller id or further up in the same one.
 
-    Lines are compared by their words; lines without words stay. Lines of fewer than ``least_words``
-    words must be equal: one word is too much of them. A null text stays null and has no lines;
-    rows without an id keep their text. Rows that repeat an id are one document and change alike.
+    Lines are compared by their words, whatever their length: one word may be inserted, deleted or
+    replaced, as long as another stays. Lines without words stay. A null text stays null and has no
+    lines; rows without an id keep their text. Rows that repeat an id are one document and change alike.
     """
     source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     at = source.select("id", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
     found = at.select("id", "pos", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     n = F.size("words")
     marks = materialize(found.select("id", "pos", F.xxhash64("words").alias("line"),
-                                     F.when(n >= least_words, _halves(F.col("words"), n)).alias("halves")), "line-marks")
+                                     _halves(F.col("words"), n).alias("halves")), "line-marks")
     first = materialize(marks.groupBy("line").agg(
         F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")), "lines")
     near = materialize(duplicate_lines(candidates(source, first)), "near-lines")
