@@ -172,22 +172,29 @@ def fit(texts: dict[str, list[str]], order: int = 3) -> ContextTrees:
 
 def training_texts(docs: DataFrame, per_language: int = 300,
                    max_chars: int = 20_000) -> dict[str, list[str]]:
-    """A bounded sample to learn from: whole texts of up to ``max_chars`` characters, at most
-    ``per_language`` for each ``lang``, the same ones on every run. Held-out documents, and
-    those with a null id, text or language, are never in it."""
+    """A bounded sample to learn from: at most ``per_language`` texts for each ``lang``, the same
+    ones on every run. Texts of up to ``max_chars`` characters come first; a longer one gives as
+    many from its middle, past the notices that often open a text. Held-out documents, and those
+    with a null id, text or language, are never in it."""
+    size = F.length("text")
     usable = (docs.where(~held_out("doc_id") & F.col("lang").isNotNull())
-              .where(F.length("text").between(1, max_chars))
-              .select("doc_id", "lang", F.xxhash64("doc_id", F.lit("sample")).alias("draw")))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
+              .where(size > 0)
+              .select("doc_id", "lang", (size > max_chars).alias("long"), F.xxhash64("doc_id", F.lit("sample")).alias("draw")))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("long", "draw", "doc_id"))
     chosen = materialize(usable.withColumn("rank", rank).where(F.col("rank") <= per_language),
                          "language-sample")
+    start = F.greatest(F.floor((size - max_chars) / 2).cast("int"), F.lit(0)) + 1
     texts: dict[str, list[str]] = {}
-    for row in (docs.select("doc_id", "text")
+    for row in (docs.select("doc_id", F.substring("text", start, F.lit(max_chars)).alias("text"))
                 .join(chosen.select("doc_id", F.col("lang").alias("label")), "doc_id").collect()):
         texts.setdefault(row["label"], []).append(row["text"])
     return texts
 
 
+def has_letter(text: pd.Series) -> pd.Series:
+    return pd.Series([isinstance(x, str) and LETTER.search(x) is not None for x in text], dtype=bool)
+
+
 def identify(docs: DataFrame, trees: ContextTrees | None, text_col: str = "text",
              into: str = "language") -> DataFrame:
     """``docs`` with a struct column ``into`` of ``lang_pred`` and ``score``, from the whole text alone.
@@ -198,7 +205,7 @@ def identify(docs: DataFrame, trees: ContextTrees | None, text_col: str = "text"
     """
     share_package(docs)
     def score(text: pd.Series) -> pd.DataFrame:
-        known = np.array([isinstance(x, str) and LETTER.search(x) is not None for x in text], bool)
+        known = has_letter(text).to_numpy()
         names = np.full(len(text), UNDETERMINED, object)
         scores = np.zeros(len(text))
         if known.any() and trees is not None:
@@ -228,8 +235,13 @@ def language_report(spark, tables_root: str) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without the texts whose language can't be told, columns unchanged.
 
-    A missing ``lang`` is filled with the predicted one; a given one stays.
+    A missing ``lang`` is filled with the predicted one; a given one stays. When nothing could be
+    learned, only texts that are null or have no letter go, and a missing ``lang`` stays missing.
     """
-    found = identify(docs, learn(docs), into="_language")
+    trees = learn(docs)
+    if trees is None:
+        share_package(docs)
+        return docs.where(F.pandas_udf(has_letter, "boolean")("text"))
+    found = identify(docs, trees, into="_language")
     return (found.where(F.col("_language.lang_pred") != UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "_language.lang_pred")).select(*docs.columns))
