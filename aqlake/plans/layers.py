@@ -13,6 +13,7 @@ from aqlake.session import new_run_dir
 from aqlake.sources.storage import clear_partitions, overwrite_partitions, partition_values
 
 PARTITION = "observed_date"
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null partition value
 
 
 def write_silver(readings: DataFrame, unit_factors: DataFrame, root: str,
@@ -22,7 +23,8 @@ def write_silver(readings: DataFrame, unit_factors: DataFrame, root: str,
 
     ``readings`` are all rows observed on the dates from ``start`` until before ``end``
     (open if null): dates in that range that a layer no longer fills are emptied, so a
-    rerun leaves no reading that was withdrawn or has changed sides. The rows are
+    rerun leaves no reading that was withdrawn or has changed sides. Rows without a time are
+    in no range: only a write without bounds empties their partition. The rows are
     classified once, into a table in the shared folder that both layers are made of.
     With ``source``, silver carries it as a column; it also keeps the ``extra`` columns of
     ``readings``.
@@ -40,7 +42,9 @@ def write_silver(readings: DataFrame, unit_factors: DataFrame, root: str,
                    F.max(F.col("reason").isNotNull()).alias("rejected")).collect())
     for rows, layer, kind in ((clean, f"{root}/silver", "clean"),
                               (rejected, f"{root}/quarantine", "rejected")):
-        stale = set(partition_values(spark, layer)) - {str(r[PARTITION]) for r in filled if r[kind]}
+        stale = set(partition_values(spark, layer)) - {str(r[PARTITION] or NO_DATE) for r in filled if r[kind]}
+        if start or end:
+            stale.discard(NO_DATE)
         stale = [d for d in stale if (start is None or d >= str(start)) and (end is None or d < str(end))]
         dated = rows.withColumn(PARTITION, F.to_date("observed_at"))
         overwrite_partitions(dated, layer, PARTITION)

@@ -54,6 +54,18 @@ def test_backfill_resumes_and_equals_one_shot(spark, small):
     assert rows(layers.read_silver(spark, root)) == want
 
 
+def test_rerun_keeps_rejected_rows_without_a_time(spark):
+    root, at = new_run_dir(spark, "test-no-time"), utc(2025, 1, 1)
+    given = [reading(1, 1, 5.0, at, at), reading(2, 1, 5.0, None, at, local="none")]
+    for _ in range(2):
+        layers.write_silver(readings_df(spark, given), factors_df(spark), root)
+        assert layers.read_quarantine(spark, root).count() == 1
+    layers.write_silver(readings_df(spark, given[:1]), factors_df(spark), root, start=at.date())
+    assert layers.read_quarantine(spark, root).count() == 1
+    layers.write_silver(readings_df(spark, given[:1]), factors_df(spark), root)
+    assert layers.read_quarantine(spark, root).count() == 0
+
+
 def test_bronze_landing_is_order_free_and_idempotent(spark, small):
     resp = read_table(spark, small, "responses")
     cut = resp.agg(F.percentile_approx("load_ts", 0.5)).first()[0]
