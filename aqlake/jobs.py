@@ -20,6 +20,7 @@ from aqlake.operators import runs as R
 from aqlake.operators import silver as S
 from aqlake.plans import alarms as AL
 from aqlake.plans import backfill as BF
+from aqlake.plans import feed
 from aqlake.plans import incremental as INC
 from aqlake.plans import layers
 from aqlake.plans import outputs as P
@@ -514,3 +515,18 @@ def schema_breaker(spark: SparkSession, root: str) -> DataFrame:
     """Live silver without the loads whose records changed shape: what each load gave to it."""
     out = new_run_dir(spark, "breaker")
     return AL.silver_behind_breaker(spark, _t(spark, root, "responses"), _t(spark, root, "unit_factors"), out, RUN_AS_OF)
+
+
+def silver_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """What every load of both feeds changed in silver, with the old and new version of each reading."""
+    out = new_run_dir(spark, "changes")
+    feed.extend_changes(spark, _t(spark, root, "readings"), _t(spark, root, "responses"),
+                        _t(spark, root, "unit_factors"), out)
+    return feed.read_changes(spark, out)
+
+
+def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The rejected and displaced rows that the silver stream set aside, each exactly once."""
+    out = new_run_dir(spark, "quarantine-stream")
+    SJ.silver_stream(spark, _stream_of(spark, root, "readings"), _t(spark, root, "unit_factors"), out, f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/quarantine_batches").select(*S.QUARANTINE_COLUMNS)

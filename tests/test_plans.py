@@ -122,4 +122,23 @@ def test_stream_batch_of_rejected_rows_only(spark):
     root = new_run_dir(spark, "test-rejected")
     batch = readings_df(spark, [reading(1, 1, -1.0, utc(2025, 1, 1, 5), utc(2025, 1, 2))])
     touched = SJ.merge_readings_batch(spark, batch, factors_df(spark), root, "made-up-0")
-    assert touched.count() == 0 and "observed_date" in touched.columns
+    assert touched.count() == 0 and "old_location_id" in touched.columns
+
+
+def check(name, kind, column, severity, low=None, high=None):
+    return {"check_name": name, "kind": kind, "column_list": column, "severity": severity, "min_value": low,
+            "max_value": high, "parameter": None}
+
+
+def test_gate_blocks_on_failed_errors_and_on_checks_that_cannot_run(spark):
+    r = readings_df(spark, [reading(1, 1, 5.0, utc(2025, 12, 31, 5), utc(2025, 12, 31, 6))])
+    cases = [("warn", "value_ugm3", True), ("error", "value_ugm3", False), ("warn", "missing", False),
+             ("error", "missing", False)]
+    for severity, column, published in cases:
+        root = new_run_dir(spark, "test-gate")
+        suite = [check("fine", "not_null", "sensor_id", "error"), check("bad", "accepted_range", column, severity, 90.0, 99.0)]
+        out = WAP.wap_publish(spark, r, factors_df(spark), suite, root, "run", AS_OF).first()
+        assert out["published"] == published
+        assert (out["n_error_failed"], out["n_warn_failed"]) == (int(severity == "error"), int(severity == "warn"))
+        if not published:
+            assert spark.read.parquet(f"{root}/ops/alerts").first()["failed_checks"] == ["bad"]
