@@ -25,6 +25,7 @@ from aqlake.plans import incremental as INC
 from aqlake.plans import layers
 from aqlake.plans import outputs as P
 from aqlake.plans import publish as WAP
+from aqlake.plans import requests as RQ
 from aqlake.plans import snapshots as SN
 from aqlake.sources import storage
 from aqlake.sources import bronze as B
@@ -38,6 +39,8 @@ UTC = timezone.utc
 RUN_AS_OF = datetime(2026, 1, 1, 0, 0, tzinfo=UTC)
 # Load time at which the mid-December transform run is reproduced.
 DECEMBER_CUTOFF = datetime(2025, 12, 15, 0, 0, tzinfo=UTC)
+# Stations and hours that are backfilled on request.
+BACKFILL_SCOPE = ([2178], datetime(2025, 12, 10, tzinfo=UTC), datetime(2025, 12, 20, tzinfo=UTC))
 # Reporting year of the archive (UTC hours, end excluded).
 YEAR_START = datetime(2025, 1, 1, 0, 0, tzinfo=UTC)
 YEAR_END = datetime(2026, 1, 1, 0, 0, tzinfo=UTC)
@@ -530,3 +533,13 @@ def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "quarantine-stream")
     SJ.silver_stream(spark, _stream_of(spark, root, "readings"), _t(spark, root, "unit_factors"), out, f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/quarantine_batches").select(*S.QUARANTINE_COLUMNS)
+
+
+def backfill_on_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Silver as of mid-December, then one station's readings of ten days loaded again in full."""
+    out = new_run_dir(spark, "on-demand")
+    readings, factors = _t(spark, root, "readings"), _t(spark, root, "unit_factors")
+    RQ.write_base(readings.where(F.col("load_ts") < F.lit(DECEMBER_CUTOFF)), factors, out)
+    RQ.request(spark, out, "supersite-december", *BACKFILL_SCOPE)
+    RQ.run_requests(readings, factors, out)
+    return layers.read_silver(spark, out).withColumn("backfilled", RQ.in_scope(*BACKFILL_SCOPE))

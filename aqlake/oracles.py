@@ -105,3 +105,4 @@ ORACLE_SQL["quality_rollup"] = _s.QUALITY_ROLLUP_SQL
 ORACLE_SQL["seasonal_profile"] = _m.SEASONAL_PROFILE_SQL
 ORACLE_SQL["stream_publish"] = _m.DAILY_STATION_STATS_SQL
 ORACLE_SQL["stream_quarantine"] = _s.QUARANTINE_SPLIT_SQL
+ORACLE_SQL["backfill_on_demand"] = _p.BACKFILL_ON_DEMAND_SQL

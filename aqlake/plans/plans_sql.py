@@ -28,3 +28,12 @@ WHERE NOT EXISTS (SELECT 1 FROM live l WHERE l.sensor_id = a.sensor_id
 # Applying every month chunk ends equal to the one-shot transform.
 ARCHIVE_BACKFILL_SQL = SILVER_TRANSFORM_SQL
 SILVER_STREAM_SQL = SILVER_TRANSFORM_SQL
+
+BACKFILL_ON_DEMAND_SQL = """WITH loaded AS (
+  SELECT *, location_id = 2178 AND observed_at >= TIMESTAMPTZ '2025-12-10 00:00:00+00'
+            AND observed_at < TIMESTAMPTZ '2025-12-20 00:00:00+00' AS backfilled
+  FROM readings)
+""" + SILVER_TRANSFORM_SQL.removeprefix("WITH").join([",", ""]).replace(
+    "FROM readings r LEFT JOIN",
+    "FROM (SELECT * FROM loaded WHERE backfilled OR load_ts < TIMESTAMPTZ '2025-12-15 00:00:00+00') r LEFT JOIN"
+).replace("value_ugm3, reading_id, page, load_ts\n  FROM classified", "value_ugm3, reading_id, page, load_ts, backfilled\n  FROM classified")
