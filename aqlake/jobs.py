@@ -33,6 +33,7 @@ from aqlake.sources import ingest as I
 from aqlake.session import new_run_dir, pin_utc
 from aqlake.sources.tables import read_table
 from aqlake.streaming import jobs as SJ
+from aqlake.streaming import refresh as RF
 
 UTC = timezone.utc
 # End of the working window and the run time the audits measure against.
@@ -543,3 +544,15 @@ def backfill_on_demand(spark: SparkSession, root: str) -> DataFrame:
     RQ.request(spark, out, "supersite-december", *BACKFILL_SCOPE)
     RQ.run_requests(readings, factors, out)
     return layers.read_silver(spark, out).withColumn("backfilled", RQ.in_scope(*BACKFILL_SCOPE))
+
+
+def hourly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Land the live feed over the archive, and return the daily mart that readers see after the refresh:
+    empty if the audit kept it back."""
+    out = new_run_dir(spark, "refresh")
+    factors, suite = _t(spark, root, "unit_factors"), A.suite_from_table(_t(spark, root, "check_suite"))
+    layers.write_silver(_t(spark, root, "readings"), factors, f"{out}/archive")
+    RF.land_new(spark, _t(spark, root, "responses"), out)
+    RF.refresh(spark, factors, suite, out, RUN_AS_OF)
+    mart = WAP.read_published(spark, out, RF.MART)
+    return RF.daily_mart(RF.read_merged(spark, out)).limit(0) if mart is None else mart

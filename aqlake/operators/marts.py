@@ -7,7 +7,7 @@ is reduced before the shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqlake import LOCAL_TZ, POLLUTANTS
@@ -34,13 +34,13 @@ def hourly_station_means(silver: DataFrame) -> DataFrame:
                     "n_readings", "mean_ugm3", "min_ugm3", "max_ugm3"))
 
 
-def daily_station_stats(silver: DataFrame) -> DataFrame:
-    """Per station, pollutant and Warsaw local day (23, 24 or 25 hours)."""
+def daily_station_stats(silver: DataFrame, *more: Column) -> DataFrame:
+    """Per station, pollutant and Warsaw local day (23, 24 or 25 hours), with any ``more`` aggregates."""
     v = F.col("value_ugm3")
     return (silver.groupBy("location_id", "parameter", "local_date")
             .agg(F.count(F.lit(1)).alias("n_readings"),
                  F.countDistinct("observed_at").alias("n_hours"),
-                 F.sum(v).alias("sum_ugm3"), *_stats()))
+                 F.sum(v).alias("sum_ugm3"), *_stats(), *more))
 
 
 def monthly_station_stats(silver: DataFrame) -> DataFrame:

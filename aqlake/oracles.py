@@ -106,3 +106,4 @@ ORACLE_SQL["seasonal_profile"] = _m.SEASONAL_PROFILE_SQL
 ORACLE_SQL["stream_publish"] = _m.DAILY_STATION_STATS_SQL
 ORACLE_SQL["stream_quarantine"] = _s.QUARANTINE_SPLIT_SQL
 ORACLE_SQL["backfill_on_demand"] = _p.BACKFILL_ON_DEMAND_SQL
+ORACLE_SQL["hourly_refresh"] = _p.HOURLY_REFRESH_SQL

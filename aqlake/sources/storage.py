@@ -78,7 +78,7 @@ def replace_keys(spark: SparkSession, path: str, rows: DataFrame, key: list[str]
     """
     parts = touched.select(partition_by).distinct()
     values = [r[partition_by] for r in parts.collect()]
-    if path_exists(spark, path):
+    if partition_values(spark, path):
         current = read_partitions(spark, path, partition_by, values)
         kept = current.join(touched.select(*key).distinct(), key, "left_anti")
         merged = kept.unionByName(rows.select(*current.columns))
