@@ -185,15 +185,11 @@ def station_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_snapshot_run(spark: SparkSession, root: str) -> DataFrame:
-    """Build the history of the past, then apply the last week's listings day by day."""
+    """Run the daily snapshot for every day since the first listing; what each run changed, or why not.
+    The days before the last week are caught up with in one step."""
     out = new_run_dir(spark, "snapshots")
-    listing = _t(spark, root, "station_listing")
-    SN.start_history(spark, listing, out, DAILY_RUNS_AFTER)
-    new_days = (listing.where(F.col("snapshot_date") > F.lit(DAILY_RUNS_AFTER))
-                .select("snapshot_date").distinct().orderBy("snapshot_date").collect())
-    for row in new_days:
-        SN.apply_day(spark, listing, out, row["snapshot_date"])
-    return SN.read_history(spark, out).select(*H.HISTORY_COLUMNS)
+    SN.run_open_days(spark, _t(spark, root, "station_listing"), out, at_once=DAILY_RUNS_AFTER)
+    return SN.read_runs(spark, out)
 
 
 def station_hashdiff(spark: SparkSession, root: str) -> DataFrame:

@@ -100,3 +100,14 @@ SELECT * FROM (
          CAST(rank() OVER (PARTITION BY parameter, year ORDER BY exceedance_days DESC)
               AS INTEGER) AS place, exceedance_days, n_stations
   FROM c WHERE exceedance_days > 0) WHERE place <= 10"""
+
+STATION_SNAPSHOT_RUN_SQL = f"""WITH versions AS ({STATION_HISTORY_SQL}),
+days AS (SELECT CAST(unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY)) AS DATE) AS snapshot_date
+         FROM station_listing)
+SELECT d.snapshot_date,
+       CASE WHEN d.snapshot_date IN (SELECT snapshot_date FROM station_listing) THEN 'applied' ELSE 'empty' END AS status,
+       (SELECT count(*) FROM versions v WHERE v.valid_from = d.snapshot_date) AS n_opened,
+       (SELECT count(*) FROM versions v WHERE v.valid_to = d.snapshot_date) AS n_closed,
+       (SELECT count(*) FROM versions v WHERE v.valid_from <= d.snapshot_date
+          AND (v.valid_to IS NULL OR v.valid_to > d.snapshot_date)) AS n_open
+FROM days d"""

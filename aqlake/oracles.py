@@ -73,7 +73,7 @@ from aqlake.operators import history_sql as _h
 
 ORACLE_SQL.update({
     "station_history": _h.STATION_HISTORY_SQL,
-    "station_snapshot_run": _h.STATION_HISTORY_SQL,
+    "station_snapshot_run": _h.STATION_SNAPSHOT_RUN_SQL,
     "stations_as_of": _h.STATIONS_AS_OF_SQL,
     "station_changes": _h.STATION_CHANGES_SQL,
     "sensor_set_diff": _h.SENSOR_SET_DIFF_SQL,

@@ -126,3 +126,31 @@ def test_incremental_apply_matches_batch_and_rejects(spark, listing):
         H.apply_snapshot(hist, states.limit(0).drop("snapshot_date"), date(2025, 1, 9), last)
     with pytest.raises(ValueError):
         H.apply_snapshot(hist, states.drop("snapshot_date"), date(2024, 12, 1), last)
+
+
+def test_every_day_has_an_outcome_and_a_stopped_run_goes_on(spark, listing, tmp_path, monkeypatch):
+    root, cols = str(tmp_path), H.HISTORY_COLUMNS
+    gap = listing.where("snapshot_date <> '2025-01-04'")  # no listing that day
+    want = {date(2025, 1, 1): "applied", date(2025, 1, 2): "applied", date(2025, 1, 3): "applied",
+            date(2025, 1, 4): "empty", date(2025, 1, 5): "applied"}
+    assert SN.run_open_days(spark, gap.where("snapshot_date <= '2025-01-02'"), root) == 2
+    log = SN._log_runs
+    monkeypatch.setattr(SN, "_log_runs", lambda *args: 1 / 0)  # stops after the history, before the outcome
+    with pytest.raises(ZeroDivisionError):
+        SN.run_open_days(spark, gap, root)
+    monkeypatch.setattr(SN, "_log_runs", log)
+    assert SN.run_open_days(spark, gap, root) == 3
+    assert SN.run_open_days(spark, gap, root) == 0
+    runs = sorted(SN.read_runs(spark, root).collect())
+    assert {r["snapshot_date"]: r["status"] for r in runs} == want
+    history = H.station_history(gap)
+    assert sorted(map(tuple, SN.read_history(spark, root).select(*cols).collect())) == sorted(
+        map(tuple, history.select(*cols).collect()))
+    still_open = 0
+    for r in runs:
+        opened, closed = [history.where(f"{c} = '{r['snapshot_date']}'").count() for c in ("valid_from", "valid_to")]
+        still_open += opened - closed
+        assert tuple(r)[2:] == (opened, closed, still_open)
+    one_step = str(tmp_path / "at-once")
+    SN.run_open_days(spark, gap, one_step, at_once=date(2025, 1, 4))
+    assert sorted(SN.read_runs(spark, one_step).collect()) == runs
