@@ -56,7 +56,7 @@ def candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     likely = halves.join(shared, "half", "left_semi").select("line").distinct()
     wanted = (lines.select("line", "first").join(likely, "line", "left_semi")
               .groupBy(F.col("first.id").alias("at")).agg(F.collect_list(F.struct("first", "line")).alias("wanted")))
-    wanted = materialize(wanted, "line-candidates")
+    wanted = materialize(wanted, "line-candidates").hint("merge")  # grows with the corpus: never broadcast
     split = F.split("text", "\n")
     picked = F.transform("wanted", lambda w: F.struct(
         w["line"].alias("line"), w["first"].alias("first"), F.get(split, w["first"]["pos"]).alias("text")))
@@ -162,7 +162,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return pd.Series(out, dtype=object)
 
     kept = F.pandas_udf(keep, "string").asNondeterministic()
-    return docs.join(materialize(drop, "dropped-lines"), "id", "left").select(
+    drop = materialize(drop, "dropped-lines").hint("merge")  # grows with the corpus: never broadcast
+    return docs.join(drop, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("drop"), F.lit(0)).alias("n_dropped"), kept("text", "drop").alias(text_col))
 
