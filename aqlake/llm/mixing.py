@@ -13,6 +13,7 @@ order, so a source that holds much of the corpus never gathers in one task.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,8 +26,13 @@ NO_NAME = "(none)"
 LONG_FORM_CHARS = 2_000
 
 
+# Scripts without spaces between words: each letter counts.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}"
+
+
 def count_words(text: str) -> Column:
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"\S+")), F.lit(0)).cast("long")
+    words = F.regexp_count(F.col(text), F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+"))
+    return F.coalesce(words, F.lit(0)).cast("long")
 
 
 def _weight(level: str, weights: dict[str, float]) -> Column:
@@ -44,13 +50,14 @@ def share_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[
     spends the parent's budget. That level is the greatest of the straight lines met when the
     siblings are filled in order of capacity per weight, so one window finds it.
     """
-    out = leaves.withColumn("quota", F.least(budget, F.sum("tokens").over(Window.partitionBy()) * epochs)
-                            .cast("double"))
+    # What a leaf can give; nothing if it or a node above it has no weight.
+    used = reduce(Column.__and__, [_weight(level, weights.get(level, {})) > 0 for level in levels])
+    out = leaves.withColumn("_can", F.when(used, F.col("tokens") * F.lit(float(epochs))).otherwise(0.0))
+    out = out.withColumn("quota", F.least(budget, F.sum("_can").over(Window.partitionBy())).cast("double"))
     for depth, level in enumerate(levels):
         above, path = levels[:depth], levels[:depth + 1]
-        nodes = (out.groupBy(*path).agg(F.sum("tokens").alias("_t"), F.first("quota").alias("_b"))
-                 .withColumn("_w", _weight(level, weights.get(level, {})))
-                 .withColumn("_c", F.when(F.col("_w") > 0, F.col("_t") * F.lit(float(epochs))).otherwise(0.0)))
+        nodes = (out.groupBy(*path).agg(F.sum("_can").alias("_c"), F.first("quota").alias("_b"))
+                 .withColumn("_w", _weight(level, weights.get(level, {}))))
         order = Window.partitionBy(*above).orderBy(
             F.when(F.col("_w") > 0, F.col("_c") / F.col("_w")).otherwise(-1.0), level)
         before = F.coalesce(F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
@@ -60,10 +67,10 @@ def share_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[
                  .select(*path, F.greatest(F.lit(0.0), F.least("_c", F.col("_w") * F.col("_level")))
                          .alias("quota")))
         out = out.drop("quota").join(nodes, path)
-    return out
+    return out.drop("_can")
 
 
-def mix(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float]],
+def mix(docs: DataFrame, levels: list[str] | dict[str, Column], weights: dict[str, dict[str, float]],
         share: float = 1.0, epochs: int = 1, seed: int = 0, id_col: str = "doc_id",
         text_col: str = "text") -> DataFrame:
     """``docs`` as mixed to the target weights: a row for each time a document is used, with
@@ -73,13 +80,16 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float]]
     its level; others weigh 1, and a null value is a node of its own named ``(none)``. A weight
     of 0 leaves a node out. Texts that are null or without words give nothing and are left out;
     rows without an id are ordered as one. Rows that repeat an id are used or left together.
-    An empty table gives no rows.
+    An empty table gives no rows. ``levels`` are columns from the top of the tree down, or name
+    expressions for them. All columns stay, whatever their names; ``_epoch`` and ``_tokens`` are replaced.
     """
-    names = [f"_{x}" for x in levels]
-    at = docs.select("*", *[F.coalesce(F.col(x).cast("string"), F.lit(NO_NAME)).alias(n)
-                            for x, n in zip(levels, names)])
-    sized = materialize(at.select(F.col(id_col).alias("_id"), *names, count_words(text_col).alias("tokens"))
-                        .where("tokens > 0"), "mix-sizes")
+    values = levels if isinstance(levels, dict) else {x: F.col(x) for x in levels}
+    names = [f"_{x}" for x in values]
+    # The rows travel as one column, so no name of theirs can clash with those used here.
+    at = docs.drop("_epoch", "_tokens").select(
+        F.struct("*").alias("_row"), F.col(id_col).alias("_id"), count_words(text_col).alias("tokens"),
+        *[F.coalesce(v.cast("string"), F.lit(NO_NAME)).alias(n) for v, n in zip(values.values(), names)]).where("tokens > 0")
+    sized = materialize(at.select("_id", *names, "tokens"), "mix-sizes")
     leaves = materialize(sized.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "mix-leaves")
     total = F.sum("tokens").over(Window.partitionBy()) * F.lit(share)
     quotas = share_budgets(leaves, names, {f"_{k}": v for k, v in weights.items()}, total, epochs)
@@ -110,27 +120,25 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float]]
               .select(*names, "whole", F.when(F.col("rest") < 1, F.lit(None)).otherwise(
                   F.coalesce("last", F.shiftleft("cut", SLICE_SHIFT) - 1, F.lit(2**63 - 1))).alias("upto")))
     limits = materialize(limits, "mix-limits")
-    fits = F.coalesce(draw(F.col(id_col), F.col("whole")) <= F.col("upto"), F.lit(False))
+    fits = F.coalesce(draw(F.col("_id"), F.col("whole")) <= F.col("upto"), F.lit(False))
     copies = F.col("whole") + fits.cast("int")
-    return (at.where(F.col(text_col).rlike(r"\S")).withColumn("_tokens", count_words(text_col))
-            .join(limits, names)
-            .where(copies > 0).withColumn("_epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
-            .drop(*names, "whole", "upto"))
+    return at.join(limits, names).where(copies > 0).select(
+        "_row.*", F.explode(F.sequence(F.lit(0), copies - 1)).alias("_epoch"), F.col("tokens").alias("_tokens"))
 
 
 LANGUAGE_WEIGHTS = {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 1.0}
 FORM_WEIGHTS = {"long": 3.0, "short": 1.0}
 
 
-def with_form(docs: DataFrame) -> DataFrame:
-    """``docs`` with the top of the tree: long-form or short-form text."""
-    return docs.withColumn("form", F.when(F.length("text") >= LONG_FORM_CHARS, "long").otherwise("short"))
+def form_of(text: str) -> Column:
+    """The top of the tree: long-form or short-form text."""
+    return F.when(F.length(text) >= LONG_FORM_CHARS, "long").otherwise("short")
 
 
 def mixture(spark, tables_root: str) -> DataFrame:
     """The training mixture of all documents: form, language and source to their weights, with
     as many tokens as the corpus has and up to two epochs of what is scarce."""
-    docs = with_form(spark.read.parquet(f"{tables_root}/documents.parquet"))
+    docs = spark.read.parquet(f"{tables_root}/documents.parquet").withColumn("form", form_of("text"))
     mixed = mix(docs, ["form", "lang", "source"], {"form": FORM_WEIGHTS, "lang": LANGUAGE_WEIGHTS},
                 epochs=2)
     return mixed.select("doc_id", F.col("_epoch").alias("epoch"), "form", "lang", "source",
@@ -139,6 +147,6 @@ def mixture(spark, tables_root: str) -> DataFrame:
 
 def keep_mixture(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a mixture of nine tenths of their tokens uses, each once."""
-    mixed = mix(with_form(docs), ["form", "lang", "source"],
+    mixed = mix(docs, {"form": form_of("text"), "lang": F.col("lang"), "source": F.col("source")},
                 {"form": FORM_WEIGHTS, "lang": LANGUAGE_WEIGHTS}, share=0.9)
     return mixed.select(*docs.columns)
