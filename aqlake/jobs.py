@@ -20,6 +20,7 @@ from aqlake.operators import runs as R
 from aqlake.operators import silver as S
 from aqlake.plans import alarms as AL
 from aqlake.plans import backfill as BF
+from aqlake.plans import contracts as CT
 from aqlake.plans import feed
 from aqlake.plans import incremental as INC
 from aqlake.plans import layers
@@ -552,3 +553,13 @@ def hourly_refresh(spark: SparkSession, root: str) -> DataFrame:
     RF.refresh(spark, factors, suite, out, RUN_AS_OF)
     mart = WAP.read_published(spark, out, RF.MART)
     return RF.daily_mart(RF.read_merged(spark, out)).limit(0) if mart is None else mart
+
+
+def gold_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish three marts, each only if it keeps its contract; the report on their columns."""
+    out = new_run_dir(spark, "contracts")
+    storage.write_table(_clean(spark, root), f"{out}/clean")
+    clean = spark.read.parquet(f"{out}/clean")
+    marts = {"hourly_station_means": M.hourly_station_means(clean), "daily_station_stats": M.daily_station_stats(clean),
+             "station_history": _history(spark, root).select(*H.HISTORY_COLUMNS)}
+    return CT.publish_marts(spark, marts, out, "yearly", RUN_AS_OF)
