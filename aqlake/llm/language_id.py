@@ -170,10 +170,10 @@ def fit(texts: dict[str, list[str]], order: int = 3) -> ContextTrees:
     return trees.grow()
 
 
-def training_texts(docs: DataFrame, per_language: int = 300,
-                   max_chars: int = 20_000) -> dict[str, list[str]]:
+def training_texts(docs: DataFrame, per_language: int = 300, max_chars: int = 20_000,
+                   languages: int = 200) -> dict[str, list[str]]:
     """A bounded sample to learn from: at most ``per_language`` texts for each ``lang``, the same
-    ones on every run. Texts of up to ``max_chars`` characters come first; a longer one gives as
+    ones on every run, one for each id. Beyond ``languages``, those with the fewest texts are left out. Texts of up to ``max_chars`` characters come first; a longer one gives as
     many from its middle, past the notices that often open a text. Held-out documents, and those
     with a null id, text or language, are never in it."""
     size = F.length("text")
@@ -183,11 +183,14 @@ def training_texts(docs: DataFrame, per_language: int = 300,
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("long", "draw", "doc_id"))
     chosen = materialize(usable.withColumn("rank", rank).where(F.col("rank") <= per_language),
                          "language-sample")
+    common = chosen.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(languages)
+    chosen = chosen.join(common, "lang", "left_semi").select("doc_id", "lang").distinct()
     start = F.greatest(F.floor((size - max_chars) / 2).cast("int"), F.lit(0)) + 1
     texts: dict[str, list[str]] = {}
-    for row in (docs.select("doc_id", F.substring("text", start, F.lit(max_chars)).alias("text"))
-                .join(chosen.select("doc_id", F.col("lang").alias("label")), "doc_id").collect()):
-        texts.setdefault(row["label"], []).append(row["text"])
+    found = (docs.select("doc_id", "lang", F.substring("text", start, F.lit(max_chars)).alias("text"))
+             .where("text <> ''").join(chosen, ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("text").alias("text")))
+    for row in found.collect():
+        texts.setdefault(row["lang"], []).append(row["text"])
     return texts
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from aqlake.llm.tables import share_package, held_out, materialize, sample_by_hash
 
+UNKNOWN = -3.0  # log odds of a text that nothing is known about
 WORD = re.compile(r"[^\W\d_]+")
 # Terms for groups of people, by kind; within a kind one can stand for another.
 IDENTITY_TERMS = [
@@ -81,17 +82,18 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, vocabul
 
     Held-out documents are never in the sample, nor are those with a null label, id or text.
     The vocabulary are the words of at least ``least_texts`` sampled texts that tell most about the
-    label, chosen in Spark; only they leave the executors. Without labelled rows every score is 0.5.
+    label, chosen in Spark; only they leave the executors. An id with different labels counts as toxic.
+    Without labelled rows every score is low, so that no text is called toxic.
     """
     share_package(docs)
-    known = labels.where(F.col("toxic").isNotNull() & ~held_out("doc_id")).select("doc_id", "toxic")
-    sample = materialize(sample_by_hash(known.dropDuplicates(["doc_id"]), "doc_id", sample_rows), "toxic-sample")
+    known = labels.where(F.col("toxic").isNotNull() & ~held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = materialize(sample_by_hash(known, "doc_id", sample_rows), "toxic-sample")
     distinct = F.pandas_udf(lambda text: text.map(lambda t: list(words_of(t))), "array<string>")
     texts = materialize(docs.where("text is not null").select("doc_id", "text").join(sample, "doc_id")
                         .select("toxic", distinct("text").alias("words")), "toxic-words")
     n, toxic = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n:
-        return {}, 0.0
+        return {}, UNKNOWN
     base = (toxic + 0.5) / (n + 1)
     counts = texts.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         F.count("*").alias("n"), F.sum("toxic").alias("t")).where(F.col("n") >= least_texts)
