@@ -26,12 +26,18 @@ NO_NAME = "(none)"
 LONG_FORM_CHARS = 2_000
 
 
-# Scripts without spaces between words: each letter counts.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}"
+# Thai, Lao, Khmer, kana and Chinese characters: scripts that put no spaces between words.
+UNSPACED = r"\u0E00-\u0EFF\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
 
 
 def count_words(text: str) -> Column:
-    words = F.regexp_count(F.col(text), F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+"))
+    """What stands between white space; in texts that are mostly in scripts without it, each letter counts.
+
+    Such letters take three bytes, so a text's lengths tell cheaply which of them need a closer look.
+    """
+    closer = F.octet_length(text) > F.length(text) * 1.5
+    words = F.when(closer, F.regexp_count(F.col(text), F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+"))).otherwise(
+        F.regexp_count(F.col(text), F.lit(r"\S+")))
     return F.coalesce(words, F.lit(0)).cast("long")
 
 
