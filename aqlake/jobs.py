@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqlake.operators import audit as A
+from aqlake.operators import audit_history as AH
 from aqlake.operators import exceedances as X
 from aqlake.operators import freshness as FR
 from aqlake.operators import history as H
@@ -33,6 +34,7 @@ from aqlake.sources import bronze as B
 from aqlake.sources import ingest as I
 from aqlake.session import new_run_dir, pin_utc
 from aqlake.sources.tables import read_table
+from aqlake.streaming import deadlines as DL
 from aqlake.streaming import jobs as SJ
 from aqlake.streaming import refresh as RF
 
@@ -563,3 +565,29 @@ def gold_contracts(spark: SparkSession, root: str) -> DataFrame:
     marts = {"hourly_station_means": M.hourly_station_means(clean), "daily_station_stats": M.daily_station_stats(clean),
              "station_history": _history(spark, root).select(*H.HISTORY_COLUMNS)}
     return CT.publish_marts(spark, marts, out, "yearly", RUN_AS_OF)
+
+
+def audit_history(spark: SparkSession, root: str) -> DataFrame:
+    """The audit suite's result for silver as it stood at the end of every day, and since when a check fails."""
+    out = new_run_dir(spark, "audit-history")
+    readings, suite = _t(spark, root, "readings"), A.suite_from_table(_t(spark, root, "check_suite"))
+    storage.write_table(AH.silver_versions(readings, _t(spark, root, "unit_factors")), f"{out}/versions")
+    changes = AH.daily_changes(spark.read.parquet(f"{out}/versions"), suite)
+    storage.write_table(AH.audit_history(readings, changes, suite), f"{out}/audit")
+    return spark.read.parquet(f"{out}/audit")
+
+
+def stream_deadline_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert for each run that was unfinished half an hour after its start, from the task log as a stream."""
+    out = new_run_dir(spark, "deadline-stream")
+    return DL.watch_deadlines(spark, _stream_of(spark, root, "task_runs"), out, f"{out}/_checkpoint")
+
+
+def backfill_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """When each window of the 2025 backfill is fetched within the source's limits per minute and hour."""
+    return I.backfill_schedule(backfill_windows(spark, root), _t(spark, root, "station_listing"), RUN_AS_OF)
+
+
+def pollution_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """How long smog lasted: days in a row above the daily limit, per station and pollutant."""
+    return X.pollution_episodes(_daily(spark, root), _t(spark, root, "pollutant_limits"))

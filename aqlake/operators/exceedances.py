@@ -162,3 +162,16 @@ def current_conditions(hourly: DataFrame, pollutant_limits: DataFrame, history:
     return (now.join(limit, "parameter", "left").join(place, "location_id", "left")
             .select("location_id", "parameter", "location_name", "city", "region", "last_observed_at",
                     "last_ugm3", "n_hours", "mean_24h_ugm3", "limit_ugm3", over.alias("over_limit")))
+
+
+def pollution_episodes(daily: DataFrame, pollutant_limits: DataFrame, min_hours: int = MIN_DAY_HOURS) -> DataFrame:
+    """Unbroken runs of valid days above the 24-hour limit, per station and pollutant, with their peak."""
+    over = (daily.where(F.col("n_hours") >= min_hours).join(limits_for(pollutant_limits, "24h"), "parameter")
+            .where(F.col("mean_ugm3") > F.col("limit_ugm3")))
+    nth = F.row_number().over(Window.partitionBy("location_id", "parameter").orderBy("local_date"))
+    peak = F.min_by("local_date", F.struct(-F.col("mean_ugm3"), F.col("local_date")))
+    return (over.withColumn("_run", F.date_sub("local_date", nth))  # the same for days in a row
+            .groupBy("location_id", "parameter", "_run")
+            .agg(F.min("local_date").alias("start_date"), F.max("local_date").alias("end_date"),
+                 F.count("*").alias("n_days"), F.avg("mean_ugm3").alias("mean_ugm3"),
+                 F.max("mean_ugm3").alias("peak_ugm3"), peak.alias("peak_date")).drop("_run"))

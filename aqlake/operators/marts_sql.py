@@ -211,3 +211,15 @@ sm AS (SELECT location_id, parameter,
                    WHEN month(local_date) IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END AS season,
               avg(value_ugm3) AS m FROM clean GROUP BY ALL)
 SELECT parameter, season, count(*) AS n_stations, avg(m) AS mean_ugm3 FROM sm GROUP BY ALL"""
+
+POLLUTION_EPISODES_SQL = _W + DAILY_CTE + """,
+over_limit AS (
+  SELECT d.*, local_date - CAST(row_number() OVER (PARTITION BY location_id, d.parameter ORDER BY local_date)
+                                AS INTEGER) AS run
+  FROM daily d JOIN (SELECT DISTINCT parameter, limit_ugm3 FROM pollutant_limits WHERE averaging_period = '24h') l
+    ON d.parameter = l.parameter
+  WHERE n_hours >= 18 AND mean_ugm3 > limit_ugm3)
+SELECT location_id, parameter, min(local_date) AS start_date, max(local_date) AS end_date, count(*) AS n_days,
+       avg(mean_ugm3) AS mean_ugm3, max(mean_ugm3) AS peak_ugm3,
+       arg_min(local_date, (-mean_ugm3, local_date)) AS peak_date
+FROM over_limit GROUP BY location_id, parameter, run"""

@@ -7,7 +7,7 @@ that log.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -143,3 +143,21 @@ def retry_storms(task_runs: DataFrame, bucket_minutes: int = 10,
             .agg(F.count(F.lit(1)).alias("n_retries"),
                  F.countDistinct("location_id").alias("n_locations"))
             .where(F.col("n_retries") >= threshold))
+
+
+def deadline_outcomes(task_runs: DataFrame, deadline: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """What each run still had to do ``deadline`` after its first start: the number of late tasks and their locations.
+
+    A task is all attempts of a run at one location. It is late if an attempt begun by the deadline was still
+    going, or if the last one to end was to be retried. Later attempts never change the outcome.
+    """
+    run = ["dag_id", "run_id"]
+    ends = task_runs.groupBy(*run).agg((F.min("started_at") + F.lit(deadline)).alias("deadline_at"))
+    open_then = F.col("ended_at").isNull() | (F.col("ended_at") > F.col("deadline_at"))
+    last_state = F.max_by("state", F.struct("ended_at", "attempt_id"))
+    tasks = (task_runs.join(ends, run).where(F.col("started_at") <= F.col("deadline_at"))
+             .groupBy(*run, "deadline_at", "location_id")
+             .agg((F.max(open_then) | F.coalesce(last_state == "up_for_retry", F.lit(False))).alias("late")))
+    return (tasks.groupBy(*run, "deadline_at")
+            .agg(F.count_if("late").alias("n_late_tasks"),
+                 F.array_sort(F.collect_set(F.when(F.col("late"), F.col("location_id")))).alias("late_locations")))

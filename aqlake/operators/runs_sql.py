@@ -85,3 +85,31 @@ months AS (SELECT timezone('UTC', m) AS m0, timezone('UTC', m + INTERVAL 1 MONTH
            FROM range(TIMESTAMP '2025-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH) t(m))
 SELECT location_id, greatest(m0, s) AS window_start, least(m1, e) AS window_end
 FROM span, months WHERE greatest(m0, s) < least(m1, e)"""
+
+STREAM_DEADLINE_ALERTS_SQL = """
+WITH ends AS (SELECT dag_id, run_id, min(started_at) + INTERVAL 30 MINUTE AS deadline_at FROM task_runs GROUP BY ALL),
+tasks AS (
+  SELECT dag_id, run_id, deadline_at, location_id,
+         bool_or(ended_at IS NULL OR ended_at > deadline_at)
+           OR arg_max(state, (ended_at, attempt_id)) = 'up_for_retry' AS late
+  FROM task_runs JOIN ends USING (dag_id, run_id) WHERE started_at <= deadline_at GROUP BY ALL)
+SELECT dag_id, run_id, deadline_at, count(*) AS n_late_tasks,
+       coalesce(list_sort(list(location_id) FILTER (location_id IS NOT NULL)), []) AS late_locations
+FROM tasks WHERE late GROUP BY ALL"""
+
+BACKFILL_SCHEDULE_SQL = f"""
+WITH w AS ({BACKFILL_WINDOWS_SQL}),
+days AS (SELECT DISTINCT location_id, sensor_id, timezone('UTC', CAST(snapshot_date AS TIMESTAMP)) AS day
+         FROM station_listing),
+sized AS (
+  SELECT w.location_id, window_start, window_end,
+         CAST(greatest(ceil(count(day) * 24 / 25), 1) AS BIGINT) AS n_requests
+  FROM w LEFT JOIN days d ON d.location_id = w.location_id AND day >= window_start AND day < window_end
+  GROUP BY ALL),
+numbered AS (SELECT *, sum(n_requests) OVER (ORDER BY window_start, location_id) AS upto FROM sized)
+SELECT location_id, window_start, window_end, n_requests,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' + to_minutes(CAST((upto - n_requests) // 2000 * 60
+         + (upto - n_requests) % 2000 // 60 AS BIGINT)) AS first_request_at,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' + to_minutes(CAST((upto - 1) // 2000 * 60
+         + (upto - 1) % 2000 // 60 AS BIGINT)) AS last_request_at
+FROM numbered"""

@@ -107,3 +107,6 @@ ORACLE_SQL["stream_publish"] = _m.DAILY_STATION_STATS_SQL
 ORACLE_SQL["stream_quarantine"] = _s.QUARANTINE_SPLIT_SQL
 ORACLE_SQL["backfill_on_demand"] = _p.BACKFILL_ON_DEMAND_SQL
 ORACLE_SQL["hourly_refresh"] = _p.HOURLY_REFRESH_SQL
+ORACLE_SQL["stream_deadline_alerts"] = _r.STREAM_DEADLINE_ALERTS_SQL
+ORACLE_SQL["backfill_schedule"] = _r.BACKFILL_SCHEDULE_SQL
+ORACLE_SQL["pollution_episodes"] = _m.POLLUTION_EPISODES_SQL

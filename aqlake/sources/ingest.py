@@ -10,7 +10,7 @@ from datetime import date, datetime
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqlake.operators.history import latest_fetch
@@ -60,6 +60,40 @@ def backfill_windows(station_listing: DataFrame, start: datetime, end: datetime,
             .where(F.col("window_start") < F.col("window_end")))
 
 
+def backfill_schedule(windows: DataFrame, station_listing: DataFrame, start: datetime,
+                      per_minute: int = 60, per_hour: int = 2000, page_size: int = 25) -> DataFrame:
+    """When each monthly window of :func:`backfill_windows` is fetched, if its requests wait for both limits.
+
+    Every sensor listed on a day is expected to have 24 readings, and a window takes one request at least.
+    Requests go out in order of window and location, each in the earliest minute that has room. That
+    gives bursts: a full hour's requests as fast as a minute allows, again every 60 minutes. So a request's
+    minute follows from its number, which is counted per window start, then over the few starts.
+    """
+    listed = (station_listing.select("location_id", "sensor_id", "snapshot_date").distinct()
+              .groupBy("location_id", F.col("snapshot_date").cast("timestamp").alias("day")).agg(F.count("*").alias("n")))
+    month = F.date_trunc("month", "window_start") == F.date_trunc("month", "day")
+    inside = (F.col("day") >= F.col("window_start")) & (F.col("day") < F.col("window_end"))
+    expected = (windows.join(listed.withColumnRenamed("location_id", "_location"),
+                             (F.col("location_id") == F.col("_location")) & month & inside, "left")
+                .groupBy("location_id", "window_start", "window_end")
+                .agg((F.coalesce(F.sum("n"), F.lit(0)) * 24).alias("readings")))
+    sized = expected.withColumn("n_requests", F.greatest(F.ceil(F.col("readings") / page_size), F.lit(1)).cast("bigint"))
+    starts = sized.groupBy("window_start").agg(F.sum("n_requests").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy(F.lit(0)).orderBy("window_start")) - F.col("n")
+    upto = F.sum("n_requests").over(Window.partitionBy("window_start").orderBy("location_id"))
+    burst = min(per_hour, 60 * per_minute)
+
+    def sent(number: Column) -> Column:
+        minute = F.floor(number / burst) * 60 + F.floor(number % burst / per_minute)
+        return F.timestamp_seconds(F.unix_seconds(F.lit(start)) + minute * 60)
+
+    return (sized.join(starts.select("window_start", earlier.alias("earlier")), "window_start")
+            .withColumn("end", F.col("earlier") + upto)
+            .select("location_id", "window_start", "window_end", "n_requests",
+                    sent(F.col("end") - F.col("n_requests")).alias("first_request_at"),
+                    sent(F.col("end") - 1).alias("last_request_at")))
+
+
 def hourly_work(locations: DataFrame, day: date) -> DataFrame:
     """The 24 hourly windows of ``day`` for each location."""
     h = F.explode(F.sequence(F.lit(0), F.lit(23)))
