@@ -591,3 +591,12 @@ def backfill_schedule(spark: SparkSession, root: str) -> DataFrame:
 def pollution_episodes(spark: SparkSession, root: str) -> DataFrame:
     """How long smog lasted: days in a row above the daily limit, per station and pollutant."""
     return X.pollution_episodes(_daily(spark, root), _t(spark, root, "pollutant_limits"))
+
+
+def anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert for each period in which a reading was an anomaly: first with the loads up to mid-December, then
+    brought up to date with the rest."""
+    out = new_run_dir(spark, "anomalies")
+    readings, factors = _t(spark, root, "readings"), _t(spark, root, "unit_factors")
+    AL.record_anomalies(spark, readings.where(F.col("load_ts") < F.lit(DECEMBER_CUTOFF)), factors, out)
+    return AL.record_anomalies(spark, readings, factors, out, since=DECEMBER_CUTOFF)

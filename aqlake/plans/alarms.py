@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aqlake.operators import anomalies as AN
 from aqlake.operators import silver as S
 from aqlake.plans import layers
 from aqlake.plans import outputs as P
 from aqlake.sources import bronze as B
-from aqlake.sources.storage import append_table, partition_values, path_exists, write_table
+from aqlake.sources.storage import (append_table, clear_partitions, overwrite_partitions, partition_values, path_exists,
+                                    write_table)
 
 
 def record_stale_periods(spark: SparkSession, periods: DataFrame, root: str, as_of: datetime) -> DataFrame:
@@ -55,3 +57,25 @@ def silver_behind_breaker(spark: SparkSession, responses: DataFrame, unit_factor
     given = spark.read.parquet(f"{root}/silver").groupBy(*B.LOAD_KEY).agg(F.count("*").alias("n_silver_rows"))
     return (loads.join(given, B.LOAD_KEY, "left")
             .select(*B.LOAD_KEY, "drifted_fields", "held", F.coalesce("n_silver_rows", F.lit(0)).alias("n_silver_rows")))
+
+
+def record_anomalies(spark: SparkSession, readings: DataFrame, unit_factors: DataFrame, root: str,
+                     since: datetime | None = None, hours: int = 24) -> DataFrame:
+    """Bring the stored anomaly alerts up to date with the loads from ``since`` on, and return all of them.
+
+    Only months that these loads touched are read and written, each as a whole, so a load that is
+    applied again changes nothing.
+    """
+    table = f"{root}/ops/anomalies"
+    new = readings if since is None else readings.where(F.col("load_ts") >= F.lit(since))
+    months = [r["month"] for r in new.select(F.explode(AN.months_served(hours)).alias("month")).distinct().collect()
+              if r["month"] is not None]
+    if since is not None:
+        start = F.col("observed_at") >= F.lit(min(months, default=since.date())) - F.lit(timedelta(hours=hours))
+        readings = readings.where(start)
+    periods = AN.anomaly_periods(AN.value_changes(readings, unit_factors), hours).where(F.col("month").isin(months))
+    periods = periods.checkpoint()
+    overwrite_partitions(periods, table, "month")
+    filled = {r["month"] for r in periods.select("month").distinct().collect()}
+    clear_partitions(spark, periods, table, "month", [m for m in months if m not in filled])
+    return spark.read.schema(periods.schema).parquet(table).drop("month")

@@ -3,7 +3,9 @@
 import json
 from datetime import timedelta
 
+from aqlake.operators import audit as A
 from aqlake.operators import freshness as FR
+from aqlake.operators import silver as S
 from aqlake.plans import alarms
 from aqlake.session import new_run_dir
 from tests.builders import factors_df, reading, readings_df, utc
@@ -52,3 +54,34 @@ def test_drifted_loads_are_held(spark):
             for r in got.collect()} == {(1, 6): ([], False, 2), (1, 7): (["value"], True, 0), (2, 6): ([], False, 2),
                                         (3, 6): ([], False, 0), (4, 6): ([], False, 0)}
     assert [r["fields"] for r in spark.read.parquet(f"{root}/ops/alerts").collect()] == [["value"]]
+
+
+def test_anomaly_alerts_follow_late_and_revised_readings(spark):
+    first = utc(2025, 1, 31, 4)
+
+    def hour(h):
+        return first + timedelta(hours=h)
+
+    values = {h: 10.0 + h % 3 for h in range(40)} | {20: 90.0, 30: 60.0}  # hour 20 is in January, 30 in February
+    rows = [reading(h, 1, v, hour(h), hour(h + 1)) for h, v in values.items() if h not in (5, 19, 25)]
+    rows += [reading(20, 1, 95.0, hour(20), hour(45)), reading(20, 1, 11.0, hour(20), hour(50)),  # revised, then withdrawn
+             reading(19, 1, 200.0, hour(19), hour(47)), reading(25, 1, 10.0, hour(25), hour(60)),
+             reading(19, 1, 11.0, hour(19), hour(61)), reading(20, 1, 99.0, hour(20), hour(62)),
+             reading(5, 1, -5.0, hour(5), hour(63)), reading(20, 1, 99.0, hour(20), hour(64))]
+    rows += [reading(100 + h, 2, 7.0 + (h == 30), hour(h), hour(48)) for h in range(40)]  # no spread: no score
+    readings, factors = readings_df(spark, rows), factors_df(spark)
+    want, standing = [], {}
+    for load in sorted({r[9] for r in rows if r[9] >= hour(12)}):
+        found = {(r["sensor_id"], r["observed_at"]): r for r in A.detect_anomalies(
+            S.clean_readings(readings.where(readings.load_ts <= load), factors)).collect()}
+        for key in standing.keys() - found.keys():
+            standing.pop(key)[3] = load.astimezone().replace(tzinfo=None)
+        for key in found.keys() - standing.keys():
+            standing[key] = [*key, load.astimezone().replace(tzinfo=None), None, round(found[key]["value_ugm3"], 6), round(found[key]["z"], 6)]
+            want.append(standing[key])
+    root = new_run_dir(spark, "test-anomalies")
+    alarms.record_anomalies(spark, readings.where(readings.load_ts < hour(46)), factors, root)
+    for _ in range(2):
+        got = alarms.record_anomalies(spark, readings, factors, root, since=hour(46)).collect()
+        assert sorted([*r[:4], round(r[4], 6), round(r[5], 6)] for r in got) == sorted(want)
+    assert len(want) > 3 and any(w[3] for w in want) and any(w[3] is None for w in want)
