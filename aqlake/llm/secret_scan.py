@@ -17,6 +17,7 @@ from aqlake.session import new_run_dir
 from aqlake.sources.storage import path_exists
 
 SPANS = "array<struct<start:long,end:long>>"
+BLOCK = 200  # findings of a text that are listed together
 
 
 @dataclass(frozen=True)
@@ -43,22 +44,40 @@ def find_spans(text: Column, rule: Rule) -> Column:
     """Spans of the rule's findings in code points, end exclusive.
 
     The text between the findings gives their places: each starts after all that came before.
+    Findings are added up in blocks, since adding one copies the list it is added to.
     """
     between = F.split(text, rule.pattern, -1)
     pairs = F.arrays_zip(between.alias("gap"),
                          F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("hit"),
                          F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("value"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
+
+    def once(value: Column, use) -> Column:
+        """``use(value)`` with the value worked out a single time, however often it is used."""
+        return F.element_at(F.transform(F.array(value), use), 1)
+
+    def split_up(pairs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK)), lambda i: F.slice(pairs, i, BLOCK))
+
+    def reach(at: Column, pair: Column) -> Column:
+        return at + F.length(pair["gap"]) + F.coalesce(F.length(pair["hit"]), F.lit(0))
 
     def add(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["gap"])
-        end = begin + F.coalesce(F.length(pair["hit"]), F.lit(0))
-        span = F.array(F.struct(begin.cast("long").alias("start"), end.cast("long").alias("end")))
+        begin, end = done["at"] + F.length(pair["gap"]), reach(done["at"], pair)
+        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
         found = F.coalesce(F.length(pair["value"]) >= rule.least, F.lit(False))
-        return F.struct(end.cast("long").alias("at"),
-                        F.when(found, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+        return F.struct(end.alias("at"), F.when(found, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+
+    def spans_of(block: Column, at: Column) -> Column:
+        return F.aggregate(block, F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans")), add, lambda d: d["spans"])
+
+    zero = F.lit(0).cast("long")
+
+    def place(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda block: F.aggregate(block, zero, reach))
+        starts = F.aggregate(lengths, F.array(zero), lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + n)))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), spans_of))
 
-    spans = F.aggregate(pairs, start, add, lambda done: done["spans"])
+    spans = once(once(pairs, split_up), place)
     return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(SPANS))
 
 
