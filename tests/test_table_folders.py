@@ -18,6 +18,7 @@ SUITE = ("check_name string, kind string, column_list string, severity string, m
          "max_value double, parameter string")
 BATCH_JOBS = {
     "silver_stream": "silver_transform",
+    "stream_alert_digest": "alert_digest",
 }
 
 
