@@ -19,6 +19,7 @@ SUITE = ("check_name string, kind string, column_list string, severity string, m
 BATCH_JOBS = {
     "silver_stream": "silver_transform",
     "stream_alert_digest": "alert_digest",
+    "stream_bronze_landing": "bronze_landing",
 }
 
 
