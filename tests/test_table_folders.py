@@ -20,6 +20,7 @@ BATCH_JOBS = {
     "silver_stream": "silver_transform",
     "stream_alert_digest": "alert_digest",
     "stream_bronze_landing": "bronze_landing",
+    "stream_hourly_aggregates": "hourly_station_means",
 }
 
 
