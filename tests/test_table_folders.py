@@ -21,6 +21,7 @@ BATCH_JOBS = {
     "stream_alert_digest": "alert_digest",
     "stream_bronze_landing": "bronze_landing",
     "stream_hourly_aggregates": "hourly_station_means",
+    "stream_publish": "daily_station_stats",
 }
 
 
