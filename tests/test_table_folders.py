@@ -22,6 +22,7 @@ BATCH_JOBS = {
     "stream_bronze_landing": "bronze_landing",
     "stream_hourly_aggregates": "hourly_station_means",
     "stream_publish": "daily_station_stats",
+    "stream_quarantine": "quarantine_split",
 }
 
 
