@@ -1,8 +1,12 @@
 """Stale periods and held loads on hand-built rows (all values are made up)."""
 
 import json
+import time
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
+from aqlake.operators import anomalies as AN
 from aqlake.operators import audit as A
 from aqlake.operators import freshness as FR
 from aqlake.operators import silver as S
@@ -85,3 +89,16 @@ def test_anomaly_alerts_follow_late_and_revised_readings(spark):
         got = alarms.record_anomalies(spark, readings, factors, root, since=hour(46)).collect()
         assert sorted([*r[:4], round(r[4], 6), round(r[5], 6)] for r in got) == sorted(want)
     assert len(want) > 3 and any(w[3] for w in want) and any(w[3] is None for w in want)
+
+
+def test_anomalies_of_many_loads_take_little_time(spark):
+    """Hourly loads of 250 sensors over a month, 180,000 in all, with one jump for each sensor."""
+    hour = F.col("id") % 720
+    changes = spark.range(250 * 720).select(
+        F.floor(F.col("id") / 720).alias("sensor_id"), F.timestamp_seconds(1_735_689_600 + 3600 * hour).alias("observed_at"),
+        F.timestamp_seconds(1_735_693_200 + 3600 * hour).alias("load_ts"),
+        F.when(hour == 300, 99.0).otherwise(10.0 + hour % 3).alias("value_ugm3"))
+    start = time.monotonic()
+    periods = AN.anomaly_periods(changes).collect()
+    assert time.monotonic() - start < 20
+    assert len(periods) == 250 and {r["value_ugm3"] for r in periods} == {99.0}
