@@ -62,3 +62,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
         df = df.checkpoint()
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to all of the session's shuffle partitions.
+
+    Adaptive execution merges partitions by their compressed size. Rows of a few sorted
+    numbers compress so well that one task would get, and sort, many millions of them.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqlake import LOCAL_TZ, POLLUTANTS
-from aqlake.functions.columns import local_date, local_hour
+from aqlake.functions.columns import local_date, local_hour, spread
 
 SEASONS = {12: "winter", 1: "winter", 2: "winter", 3: "spring", 4: "spring",
            5: "spring", 6: "summer", 7: "summer", 8: "summer", 9: "autumn",
@@ -196,9 +196,8 @@ def station_completeness(silver: DataFrame, station_listing: DataFrame) -> DataF
 def detect_gaps(silver: DataFrame, station_listing: DataFrame, start, end) -> DataFrame:
     """Runs of missing hours per listed sensor in [start, end); no imputation.
 
-    One window per sensor (at most one row per hour) finds interior gaps; the
-    leading and trailing runs and wholly silent sensors come from per-sensor
-    extremes and an anti join.
+    Every sensor also gets an hour just before ``start``, so that one look at the next
+    reading finds leading, interior and trailing gaps and wholly silent sensors alike.
     """
     hour = F.expr("INTERVAL 1 HOUR")
     lo, hi = F.lit(start), F.lit(end)
@@ -206,18 +205,10 @@ def detect_gaps(silver: DataFrame, station_listing: DataFrame, start, end) -> Da
     present = (silver.select("sensor_id", "observed_at")
                .where((F.col("observed_at") >= lo) & (F.col("observed_at") < hi))
                .join(sensors, "sensor_id", "left_semi"))
-    w = Window.partitionBy("sensor_id").orderBy("observed_at")
-    prev = F.lag("observed_at").over(w)
-    inner = (present.withColumn("prev", prev)
-             .select("sensor_id",
-                     F.coalesce(F.col("prev") + hour, lo).alias("gap_start"),
-                     F.col("observed_at").alias("gap_end")))
-    trailing = (present.groupBy("sensor_id")
-                .agg((F.max("observed_at") + hour).alias("gap_start"))
-                .withColumn("gap_end", hi))
-    silent = (sensors.join(present, "sensor_id", "left_anti")
-              .select("sensor_id", lo.alias("gap_start"), hi.alias("gap_end")))
-    gaps = inner.unionByName(trailing).unionByName(silent)
+    hours = present.unionByName(sensors.withColumn("observed_at", lo - hour))
+    following = F.lead("observed_at").over(Window.partitionBy("sensor_id").orderBy("observed_at"))
+    gaps = spread(hours, "sensor_id").select("sensor_id", (F.col("observed_at") + hour).alias("gap_start"),
+                                             F.coalesce(following, hi).alias("gap_end"))
     n = ((F.unix_seconds("gap_end") - F.unix_seconds("gap_start")) / 3600).cast("bigint")
     return (gaps.where(F.col("gap_end") > F.col("gap_start"))
             .withColumn("n_hours", n))
