@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+from aqlake.operators import audit as A
 from aqlake.operators import marts as M
 from aqlake.operators import silver as S
 from tests.builders import LISTING_SCHEMA, factors_df, reading, readings_df, utc
@@ -23,3 +24,8 @@ def test_sensors_are_spread_over_all_tasks_for_gaps(spark):
     assert gaps.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = {(r["sensor_id"], r["n_hours"]) for r in gaps.collect()}
     assert found == {(1, 1), (1, 2), (2, 1), (2, 2), (3, 8)} and gaps.count() == 7
+
+
+def test_sensors_are_spread_over_all_tasks_for_anomalies(spark):
+    scored = A.detect_anomalies(_silver(spark, range(30)))
+    assert scored.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
