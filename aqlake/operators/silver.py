@@ -23,7 +23,8 @@ from aqlake.functions.columns import (bounded_broadcast, local_date, local_hour,
 REASONS = ["missing_key", "bad_cast", "null_value", "unknown_unit",
            "negative", "implausible", "duplicate"]
 MAX_UGM3 = 2000.0
-COPY_GROUPS = 64  # parts that the copies of one reading are first ranked in
+COPY_GROUPS = 64  # parts that the copies of a reading with very many are first ranked in
+MANY_COPIES = 1000
 READING_KEY = ("sensor_id", "observed_at")
 DELIVERY_ORDER = ("load_ts", "page", "reading_id")
 
@@ -88,12 +89,27 @@ def rule_reason(max_ugm3: float = MAX_UGM3, cast_flag: bool = False):
             .when(F.col("value_ugm3") > max_ugm3, "implausible"))
 
 
-def mark_latest(rows: DataFrame, order: list) -> DataFrame:
+def mark_latest(rows: DataFrame, order: list, by_time: bool = False) -> DataFrame:
     """``rows`` with ``_latest``: whether a row comes first in ``order`` among the copies of its key.
 
-    The copies of a key are ranked in two steps, first among those read by the same
-    group of tasks, then the best of each group, so a hot group of copies is split.
+    Rows are shuffled once. Only the keys with very many copies, which a sketch finds first, are
+    ranked in two steps. With ``by_time`` each task returns a stretch of time, so a date's rows
+    lie in few tasks.
     """
+    key = F.xxhash64(*READING_KEY)
+    top = rows.select(key.alias("k")).agg(F.expr("approx_top_k(k, 1000, 10000)")).first()[0]
+    busy = [x["item"] for x in top or [] if x["count"] > MANY_COPIES]
+    calm = rows.where(~key.isin(busy)) if busy else rows
+    if by_time:
+        calm = calm.repartitionByRange("observed_at", "sensor_id")
+    copies = Window.partitionBy("observed_at", "sensor_id").orderBy(*order)
+    marked = calm.withColumn("_latest", F.row_number().over(copies) == 1)
+    return marked.unionByName(_mark_in_groups(rows.where(key.isin(busy)), order)) if busy else marked
+
+
+def _mark_in_groups(rows: DataFrame, order: list) -> DataFrame:
+    """The same for keys with very many copies: these are ranked among those read by the same
+    group of tasks, then the best of each group, so that no task gets them all."""
     near = Window.partitionBy(*READING_KEY, "_group").orderBy(*order)
     final = Window.partitionBy(*READING_KEY, "_heat").orderBy(*order)
     return (rows.withColumn("_group", F.spark_partition_id() % COPY_GROUPS)
@@ -104,12 +120,12 @@ def mark_latest(rows: DataFrame, order: list) -> DataFrame:
 
 
 def classify_readings(readings: DataFrame, unit_factors: DataFrame,
-                      max_ugm3: float = MAX_UGM3) -> DataFrame:
+                      max_ugm3: float = MAX_UGM3, by_time: bool = False) -> DataFrame:
     """Every input row with its ``reason`` (null when kept).
 
     Only valid rows are shuffled to find duplicates, so an invalid copy can never
     displace a valid one. Every row goes through once and learns its own outcome,
-    so the result doesn't depend on how the factors are joined.
+    so the result doesn't depend on how the factors are joined. ``by_time``: see :func:`mark_latest`.
     """
     cast_flag = "cast_failed" in readings.columns
     df = (with_factor(readings, unit_factors)
@@ -117,7 +133,7 @@ def classify_readings(readings: DataFrame, unit_factors: DataFrame,
     ties = [F.col(c).asc_nulls_last() for c in ("location_id", "unit", "source_file")
             if c in df.columns]
     order = [*delivery_order(), *ties]
-    valid = (mark_latest(df.where(F.col("reason").isNull()), order)
+    valid = (mark_latest(df.where(F.col("reason").isNull()), order, by_time)
              .withColumn("reason", F.when(~F.col("_latest"), "duplicate")).drop("_latest"))
     return df.where(F.col("reason").isNotNull()).unionByName(valid)
 

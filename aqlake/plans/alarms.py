@@ -53,7 +53,7 @@ def silver_behind_breaker(spark: SparkSession, responses: DataFrame, unit_factor
                      .withColumn("kind", F.lit("loads_held")).withColumn("raised_at", F.lit(at)), f"{root}/ops/alerts")
     fit = responses.join(held, B.LOAD_KEY, "left_anti")
     recs = S.records_as_readings(B.typed_records(B.records(B.landed_pages(fit))))
-    layers.write_silver(recs, unit_factors, root, extra=("window_start",))
+    layers.write_silver(recs, unit_factors, root, extra={"window_start": "window_start"})
     given = spark.read.parquet(f"{root}/silver").groupBy(*B.LOAD_KEY).agg(F.count("*").alias("n_silver_rows"))
     return (loads.join(given, B.LOAD_KEY, "left")
             .select(*B.LOAD_KEY, "drifted_fields", "held", F.coalesce("n_silver_rows", F.lit(0)).alias("n_silver_rows")))

@@ -18,22 +18,27 @@ NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null partiti
 
 def write_silver(readings: DataFrame, unit_factors: DataFrame, root: str,
                  start: date | None = None, end: date | None = None,
-                 source: str | None = None, extra: tuple[str, ...] = ()) -> None:
+                 source: str | None = None, extra: dict[str, str] | None = None) -> None:
     """Make silver and quarantine hold exactly ``readings``, partitioned by UTC date.
 
     ``readings`` are all rows observed on the dates from ``start`` until before ``end``
     (open if null): dates in that range that a layer no longer fills are emptied, so a
     rerun leaves no reading that was withdrawn or has changed sides. Rows without a time are
     in no range: only a write without bounds empties their partition. The rows are
-    classified once, into a table in the shared folder that both layers are made of.
+    classified once, into a table in the shared folder that both layers are made of. Its valid
+    rows lie in order of time, so silver is written from it without another shuffle.
     With ``source``, silver carries it as a column; it also keeps the ``extra`` columns of
-    ``readings``.
+    ``readings``, under the names given there.
     """
+    extra = extra or {}
     spark = readings.sparkSession
     path = new_run_dir(spark, "classified")
-    classify_readings(readings, unit_factors).write.parquet(path)
+    rows = classify_readings(readings, unit_factors, by_time=True)
+    needed = {*QUARANTINE_COLUMNS, "parameter_norm", "value_ugm3", *extra}
+    rows.select(*[c for c in rows.columns if c in needed]).write.parquet(path)
     classified = spark.read.parquet(path)
-    clean = classified.where(F.col("reason").isNull()).select(*silver_projection(), *extra)
+    clean = classified.where(F.col("reason").isNull()).select(
+        *silver_projection(), *[F.col(c).alias(name) for c, name in extra.items()])
     if source:
         clean = clean.withColumn("source", F.lit(source))
     rejected = to_quarantine(classified.where(F.col("reason").isNotNull()))
@@ -47,7 +52,7 @@ def write_silver(readings: DataFrame, unit_factors: DataFrame, root: str,
             stale.discard(NO_DATE)
         stale = [d for d in stale if (start is None or d >= str(start)) and (end is None or d < str(end))]
         dated = rows.withColumn(PARTITION, F.to_date("observed_at"))
-        overwrite_partitions(dated, layer, PARTITION)
+        overwrite_partitions(dated, layer, PARTITION, gathered=kind == "clean")
         clear_partitions(spark, dated, layer, PARTITION, sorted(stale))
 
 

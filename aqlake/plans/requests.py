@@ -30,8 +30,7 @@ DELIVERED = {"parameter": "delivered_parameter", "unit": "delivered_unit", "valu
 
 def write_base(readings: DataFrame, unit_factors: DataFrame, root: str) -> None:
     """Silver and quarantine that can be backfilled on request: with the delivered texts and values."""
-    kept = readings.select("*", *[F.col(c).alias(name) for c, name in DELIVERED.items() if c != name])
-    layers.write_silver(kept, unit_factors, root, extra=tuple(DELIVERED.values()))
+    layers.write_silver(readings, unit_factors, root, extra=DELIVERED)
 
 
 def request(spark: SparkSession, root: str, name: str, locations: list[int], start: datetime, end: datetime) -> None:

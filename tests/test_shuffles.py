@@ -16,6 +16,22 @@ def _silver(spark, hours, sensors=(1, 2)):
     return S.clean_readings(readings_df(spark, rows), factors_df(spark))
 
 
+def test_copies_are_ranked_in_one_shuffle(spark, tmp_path):
+    _silver(spark, range(9)).write.parquet(f"{tmp_path}/silver")
+    for by_time in (False, True):
+        marked = S.mark_latest(spark.read.parquet(f"{tmp_path}/silver"), S.delivery_order(), by_time)
+        assert marked._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_a_reading_with_very_many_copies_has_one_latest(spark, monkeypatch):
+    monkeypatch.setattr(S, "MANY_COPIES", 3)
+    rows = [reading(i, 1, 5.0, START, START + timedelta(hours=i)) for i in range(20)]
+    rows += [reading(100 + i, 2, 5.0, START, START + timedelta(hours=i)) for i in range(2)]
+    marked = S.classify_readings(readings_df(spark, rows).repartition(5), factors_df(spark), by_time=True)
+    kept = {r["reading_id"] for r in marked.where("reason is null").collect()}
+    assert kept == {19, 101} and marked.where("reason = 'duplicate'").count() == 20
+
+
 def test_sensors_are_spread_over_all_tasks_for_gaps(spark):
     listing = spark.createDataFrame(
         [(1, date(2025, 5, 5), START, "n", "c", "r", 1.0, 2.0, "active", s, "pm10", "ug/m3") for s in (1, 2, 3)],
