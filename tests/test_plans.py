@@ -54,6 +54,19 @@ def test_backfill_resumes_and_equals_one_shot(spark, small):
     assert rows(layers.read_silver(spark, root)) == want
 
 
+def test_only_the_given_dates_are_replaced(spark):
+    root, f = new_run_dir(spark, "test-only"), factors_df(spark)
+    days = [utc(2025, 1, d) for d in (1, 2, 3)]
+    before = [reading(i, 1, 5.0, at, at) for i, at in enumerate(days)] + [reading(9, 1, 5.0, None, days[0], local="none")]
+    assert layers.write_silver(readings_df(spark, before), f, root) == 4
+    after = [reading(10 + i, 1, 6.0, at, at) for i, at in enumerate(days[:2])]
+    assert layers.write_silver(readings_df(spark, after), f, root, only=[days[1].date(), days[2].date()]) == 1
+    assert {r["reading_id"] for r in layers.read_silver(spark, root).collect()} == {0, 11}
+    assert layers.read_quarantine(spark, root).count() == 1
+    layers.write_silver(readings_df(spark, after), f, root, only=[None])
+    assert layers.read_silver(spark, root).count() == 2 and layers.read_quarantine(spark, root).count() == 0
+
+
 def test_rerun_keeps_rejected_rows_without_a_time(spark):
     root, at = new_run_dir(spark, "test-no-time"), utc(2025, 1, 1)
     given = [reading(1, 1, 5.0, at, at), reading(2, 1, 5.0, None, at, local="none")]
