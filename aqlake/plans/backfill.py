@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqlake.plans import layers
+from aqlake.session import new_run_dir
 from aqlake.sources.storage import append_table, path_exists
 
 PROGRESS_SCHEMA = "chunk_start timestamp, chunk_end timestamp, n_input bigint"
@@ -35,21 +36,22 @@ def archive_backfill(spark: SparkSession, readings: DataFrame, unit_factors: Dat
     The reading key (sensor, hour) never spans two months, so each chunk is
     deduplicated on its own and overwrites exactly its own date partitions;
     a rerun chunk replaces rather than duplicates. Each finished chunk is
-    recorded, and a restart resumes at the first unrecorded one. Returns the
-    number of chunks processed in this call.
+    recorded, and a restart resumes at the first unrecorded one. The archive is read
+    once, into a table by month in the shared folder. Returns the number of chunks
+    processed in this call.
     """
     done = {d.replace(tzinfo=None) for d in finished_chunks(spark, root)}
-    ran = 0
-    for start, end in month_chunks(year):
-        if start.replace(tzinfo=None) in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        chunk = readings.where((F.col("observed_at") >= F.lit(start))
-                               & (F.col("observed_at") < F.lit(end)))
-        layers.write_silver(chunk, unit_factors, root, start.date(), end.date())
-        n = chunk.count()
+    todo = [c for c in month_chunks(year) if c[0].replace(tzinfo=None) not in done][:stop_after]
+    if not todo:
+        return 0
+    at, path = F.col("observed_at"), new_run_dir(spark, "months")
+    month = F.coalesce(*[F.when((at >= F.lit(start)) & (at < F.lit(end)), i) for i, (start, end) in enumerate(todo)])
+    dealt = readings.withColumn("_chunk", month).where("_chunk is not null")
+    dealt.write.partitionBy("_chunk").parquet(path)
+    months = spark.read.schema(dealt.schema).parquet(path)
+    for i, (start, end) in enumerate(todo):
+        chunk = months.where(F.col("_chunk") == i).drop("_chunk")
+        n = layers.write_silver(chunk, unit_factors, root, start.date(), end.date())
         append_table(spark.createDataFrame([(start, end, n)], PROGRESS_SCHEMA),
                      f"{root}/backfill/progress")
-        ran += 1
-    return ran
+    return len(todo)

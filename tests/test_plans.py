@@ -54,6 +54,20 @@ def test_backfill_resumes_and_equals_one_shot(spark, small):
     assert rows(layers.read_silver(spark, root)) == want
 
 
+def test_backfill_reads_the_archive_once(spark):
+    root, reads = new_run_dir(spark, "test-one-read"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    given = readings_df(spark, [reading(m, 1, 5.0, utc(2025, m, 1), utc(2025, m, 1)) for m in (1, 5, 12)])
+    counted = given.mapInArrow(count, given.schema)
+    assert BF.archive_backfill(spark, counted, factors_df(spark), root, 2025) == 12
+    assert reads.value == 3 and layers.read_silver(spark, root).count() == 3
+
+
 def test_only_the_given_dates_are_replaced(spark):
     root, f = new_run_dir(spark, "test-only"), factors_df(spark)
     days = [utc(2025, 1, d) for d in (1, 2, 3)]
